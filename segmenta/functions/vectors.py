@@ -4,10 +4,9 @@ Two families:
 
 * column-to-column forms (``euclidean``, ``cosine``) use higher-order array
   functions and work for any width;
-* column-to-constant forms (``distance_to``, ``nearest``) unroll the elements of a
-  known-width vector against literal centres, so the whole expression stays inside
-  whole-stage code generation. They are used wherever the centres are a small,
-  driver-known table (k-means centres, stored models).
+* column-to-constant forms (``distance_to``, ``nearest``) take the centres as one
+  literal array. They are used wherever the centres are a small, driver-known table
+  (k-means centres, stored models), and need no join or broadcast.
 
 Distances are Euclidean and not squared; squared differences are summed left to
 right, dimension by dimension, so every engine and the in-task NumPy kernel agree to
@@ -57,44 +56,41 @@ def zero_normalised(a) -> Column:
     return F.transform(_col(a), lambda x: F.when(x == 0, F.lit(0.0)).otherwise(x))
 
 
-def squared_distance_to(features, center: Sequence[float]) -> Column:
-    """Unrolled squared distance from an array column to one constant vector."""
-    f = _col(features)
-    total = None
-    for i, c in enumerate(center):
-        diff = f.getItem(i) - F.lit(float(c))
-        term = diff * diff
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0.0)
+def vector_literal(center: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in center])
+
+
+def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
+    return F.array(*[vector_literal(c) for c in centers])
 
 
 def distance_to(features, center: Sequence[float]) -> Column:
-    return F.sqrt(squared_distance_to(features, center))
+    """Distance from an array column to one constant vector."""
+    return euclidean(features, vector_literal(center))
 
 
 def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
     """Struct ``(distance, cluster)`` of the nearest constant centre.
 
-    Ties go to the lowest cluster index because structs compare field by field.
+    The centres are one literal array, so the expression stays the same size for any
+    k and width. Ties go to the lowest cluster index because structs compare field by
+    field.
     """
     if not centers:
         raise ValueError("nearest() needs at least one centre")
-    cands = [F.struct(distance_to(features, c).alias("distance"), F.lit(j).alias("cluster"))
-             for j, c in enumerate(centers)]
-    return F.array_min(F.array(*cands))
+    f = _col(features)
+    scored = F.transform(centers_literal(centers),
+                         lambda c, j: F.struct(euclidean(f, c).alias("distance"), j.alias("cluster")))
+    return F.array_min(scored)
 
 
 def distance_to_cluster(features, cluster, centers: Sequence[Sequence[float]]) -> Column:
     """Distance from each row to the constant centre numbered by ``cluster``."""
-    cl = _col(cluster)
-    expr = F.lit(None).cast("double")
-    for j in reversed(range(len(centers))):
-        expr = F.when(cl == j, distance_to(features, centers[j])).otherwise(expr)
-    return expr
+    return euclidean(features, F.get(centers_literal(centers), _col(cluster)))
 
 
 def elementwise(agg, features, width: int, weight=None) -> list[Column]:
     """Per-dimension aggregate columns ``agg(features[i] [* weight])``."""
     f = _col(features)
     w = None if weight is None else _col(weight)
-    return [agg(f.getItem(i) if w is None else f.getItem(i) * w) for i in range(width)]
+    return [agg(F.get(f, i) if w is None else F.get(f, i) * w) for i in range(width)]

@@ -63,17 +63,26 @@ def score(df: DataFrame, centers: list[list[float]], keep: list[str]) -> DataFra
         *keep, F.col("_n.cluster").cast("int").alias("cluster"), F.col("_n.distance").alias("distance"))
 
 
-def score_by_feed(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> DataFrame:
-    """Score each feed's rows with its model in one projection (``model_id`` added)."""
-    cluster = F.lit(None).cast("int")
-    dist = F.lit(None).cast("double")
-    model_id = F.lit(None).cast("string")
+def score_all(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> DataFrame:
+    """Score each row with every model of its feed in one pass.
+
+    Each row gets an array of (model, cluster, distance), one per model of its feed,
+    which is exploded: one scan and one projection whatever the number of models.
+    """
+    by_feed: dict[str, list[StoredModel]] = {}
     for m in models:
-        near = nearest("features", m.centers)
-        on = F.col("dataset") == m.dataset
-        cluster = F.when(on, near["cluster"]).otherwise(cluster)
-        dist = F.when(on, near["distance"]).otherwise(dist)
-        model_id = F.when(on, F.lit(m.model_id)).otherwise(model_id)
-    feeds = [m.dataset for m in models]
-    return (lines.where(F.col("dataset").isin(*feeds))
-            .select(*keep, model_id.alias("model_id"), cluster.cast("int").alias("cluster"), dist.alias("distance")))
+        by_feed.setdefault(m.dataset, []).append(m)
+    scores = None
+    for feed_name, ms in by_feed.items():
+        arr = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"),
+                                 nearest("features", m.centers).alias("n")) for m in ms])
+        on = F.col("dataset") == feed_name
+        scores = F.when(on, arr) if scores is None else scores.when(on, arr)
+    return (lines.where(F.col("dataset").isin(*by_feed)).select(*keep, F.explode(scores).alias("_s"))
+            .select(*keep, F.col("_s.model_id").alias("model_id"), F.col("_s.n.cluster").cast("int").alias("cluster"),
+                    F.col("_s.n.distance").alias("distance")))
+
+
+def nearest_cols(centers: list[list[float]]) -> F.Column:
+    """The nearest centre's cluster number as an int column."""
+    return nearest("features", centers)["cluster"].cast("int")

@@ -37,12 +37,29 @@ _FEEDS: dict[tuple, Feed] = {}
 _CANOPIES: dict[tuple, C.Canopies] = {}
 
 
+_LINES: dict[tuple, DataFrame] = {}
+
+
+def training_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, once-delivered lines of every feed, parsed once and persisted.
+
+    Columns ``line_id, dataset, features, file_name, exported_at``. Jobs that score or
+    aggregate the training lines several times read this table instead of parsing
+    the text again.
+    """
+    key = (id(spark), tables_dir)
+    if key not in _LINES:
+        lines = read_table(spark, tables_dir, "vector_lines")
+        _LINES[key] = reliable(L.training_lines(lines, ("file_name", "exported_at")))
+    return _LINES[key]
+
+
 def all_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persisted training points of every feed (``dataset, point_id, features, weight``)."""
     key = (id(spark), tables_dir, "*")
     if key not in _FEEDS:
-        lines = read_table(spark, tables_dir, "vector_lines")
-        pts = P.persist_points(P.distinct_points(L.training_lines(lines)))
+        lines = training_lines_table(spark, tables_dir).select("line_id", "dataset", "features")
+        pts = P.persist_points(P.distinct_points(lines))
         _FEEDS[key] = Feed("*", pts, 0)
     return _FEEDS[key].points
 
