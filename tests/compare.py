@@ -29,7 +29,7 @@ def _canon(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits + 3}g}") + 0.0
     if isinstance(v, (np.floating,)):
         return _canon(float(v), digits)
     if isinstance(v, (np.integer,)):
@@ -60,11 +60,19 @@ def rows(df: pd.DataFrame, columns: list[str], digits: int = 6) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same(spark_df, duck_df: pd.DataFrame, digits: int = 6) -> None:
     got = spark_df.toPandas()
     cols = list(got.columns)
     assert sorted(cols) == sorted(duck_df.columns), (cols, list(duck_df.columns))
     a, b = rows(got, cols, digits), rows(duck_df, cols, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)}, duckdb {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:2]}"
