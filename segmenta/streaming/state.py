@@ -1,0 +1,79 @@
+"""Keyed streaming state: first arrival per key and latest row per key.
+
+Both run as ``applyInPandasWithState``: Spark shuffles each micro-batch by key and
+keeps per-key state in the checkpointed state store, so the result does not depend
+on how the stream is cut into batches or where it is stopped and restarted. A key's
+rows reach the function as an iterator of Arrow batches, so a hot key is never held
+in memory whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def first_arrivals(df: DataFrame, keys: Sequence[str], order: str = "line_id") -> DataFrame:
+    """Rows whose key has not arrived in any earlier micro-batch.
+
+    Within a micro-batch the row with the smallest ``order`` value stands for its key
+    (the stream arrives in ascending ``order``); every later row of the key is dropped.
+    The state is one flag per key.
+    """
+    schema = df.schema
+
+    def keep_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.loc[[pdf[order].idxmin()]]
+            if best is None or row[order].iloc[0] < best[order].iloc[0]:
+                best = row
+        if best is not None:
+            state.update((True,))
+            yield best
+
+    return df.groupBy(*keys).applyInPandasWithState(keep_first, schema, "seen boolean", "append",
+                                                    GroupStateTimeout.NoTimeout)
+
+
+def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Emit a key's row whenever a row larger in ``order`` than its current one arrives.
+
+    ``order`` columns are compared as a tuple (for example event time, then id). The
+    state is the key's current row, so a row arriving late with a smaller order never
+    replaces it. Output mode is update: each emitted row is the key's new current row.
+    """
+    schema = df.schema
+    value_fields = [f for f in schema.fields if f.name != key]
+    state_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in value_fields)
+    names = [f.name for f in value_fields]
+
+    def keep_latest(key_value, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        current = dict(zip(names, state.get)) if state.exists else None
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(list(order)).iloc[-1]
+            if best is None or tuple(top[c] for c in order) > tuple(best[c] for c in order):
+                best = top
+        if best is None:
+            return
+        if current is not None and tuple(best[c] for c in order) <= tuple(current[c] for c in order):
+            return
+        values = [best[n] for n in names]
+        state.update(tuple(v.tolist() if hasattr(v, "tolist") and not isinstance(v, (int, float)) else v
+                           for v in values))
+        yield pd.DataFrame([{key: key_value[0], **{n: best[n] for n in names}}], columns=schema.fieldNames())
+
+    return df.groupBy(key).applyInPandasWithState(keep_latest, schema, state_schema, "update",
+                                                  GroupStateTimeout.NoTimeout)
