@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import elementwise, zero_normalised
+from segmenta.functions.vectors import elementwise, euclidean, zero_normalised
 from segmenta.session import default_partitions, reliable
 
 
@@ -78,3 +78,44 @@ def weighted_centroid(points: DataFrame, keys: list[str], width: int, weight: st
     grouped = points.groupBy(*keys).agg(*aggs)
     centroid = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(width)])
     return grouped.select(*keys, centroid.alias("centroid"), F.col("_n").alias("_n"))
+
+
+def dense_index(points: DataFrame) -> DataFrame:
+    """Add ``idx``, a dense 0..n-1 number per row, without moving the rows.
+
+    Row numbers within each partition come from ``monotonically_increasing_id``; a
+    small table of per-partition counts (one row per partition) gives each partition
+    its offset. The result is checkpointed, so the numbering never changes on recompute.
+    """
+    mid = points.withColumn("_mid", F.monotonically_increasing_id())
+    mid = mid.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_row", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
+    staged = reliable(mid)
+    sizes = staged.groupBy("_part").agg((F.max("_row") + 1).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
+    return (staged.join(F.broadcast(offsets), "_part")
+            .select(*points.columns, (F.col("_off") + F.col("_row")).alias("idx")))
+
+
+def sample_pair_distances(points: DataFrame, n: int, pairs: int, seed: int) -> DataFrame:
+    """Euclidean distances of ``pairs`` unordered point pairs drawn uniformly, with replacement.
+
+    ``points`` carries a dense ``idx`` in 0..n-1 (``dense_index``). Pair ``(i, j)`` is
+    drawn as i uniform and j uniform among the other n-1 points, which is uniform over
+    unordered pairs. The draw table has a fixed size, so it is broadcast to cut the
+    points down to those drawn before the two joins; no side grows with the data.
+    """
+    if n < 2:
+        return points.sparkSession.createDataFrame([], "distance double")
+    spark = points.sparkSession
+    i = F.floor(F.rand(seed) * n).cast("bigint")
+    j0 = F.floor(F.rand(seed + 1) * (n - 1)).cast("bigint")
+    draws = spark.range(int(pairs)).select(i.alias("i"), j0.alias("j0"))
+    draws = draws.select("i", F.when(F.col("j0") >= F.col("i"), F.col("j0") + 1).otherwise(F.col("j0")).alias("j"))
+    draws = reliable(draws)
+    wanted = draws.select(F.col("i").alias("idx")).union(draws.select(F.col("j").alias("idx"))).distinct()
+    drawn = points.join(F.broadcast(wanted), "idx").select("idx", "features")
+    left = drawn.select(F.col("idx").alias("i"), F.col("features").alias("a"))
+    right = drawn.select(F.col("idx").alias("j"), F.col("features").alias("b"))
+    return (draws.join(left, "i").join(right, "j")
+            .select(euclidean("a", "b").alias("distance")))

@@ -191,6 +191,46 @@ def canopy_member_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("within_bound", F.col("max_distance") <= 2 * t1))
 
 
+# Quantiles of pairwise point distances, and the number of pairs drawn per feed. A
+# uniform sample of m pairs puts every empirical quantile within rank error e of the
+# true one with probability at least 1 - 2*exp(-2*m*e*e) (Dvoretzky-Kiefer-Wolfowitz):
+# for m = 1,000,000 and e = 0.004 the failure chance is below 1e-13, leaving 0.001
+# of the 0.005 budget for the percentile sketch (relative error 1e-5).
+DISTANCE_QUANTILES = (0.001, 0.01, 0.05, 0.1, 0.25, 0.5)
+DISTANCE_SAMPLE_PAIRS = 1_000_000
+
+
+def approx_distance_quantiles(spark: SparkSession, tables_dir: str, pairs: int = DISTANCE_SAMPLE_PAIRS,
+                              seed: int = 42) -> DataFrame:
+    """Low quantiles of the pairwise distances of each feed's distinct points.
+
+    The feed's n points get a dense index; ``pairs`` unordered pairs are drawn
+    uniformly and their distances summarised by ``percentile_approx``, so the work is
+    fixed however large n(n-1)/2 grows, and no pair table of the feed is ever built.
+    ``pairs`` in the result is the exact number of unordered pairs.
+    """
+    parts = []
+    for dataset in L.FEATURE_WIDTHS:
+        f = feed(spark, tables_dir, dataset)
+        n = f.points.count()
+        total = n * (n - 1) // 2
+        if n < 2:
+            rows = [(dataset, float(q), None, total) for q in DISTANCE_QUANTILES]
+            parts.append(spark.createDataFrame(rows, "dataset string, q double, value double, pairs bigint"))
+            continue
+        d = P.sample_pair_distances(P.dense_index(f.points), n, pairs, seed)
+        qs = d.agg(F.percentile_approx("distance", list(DISTANCE_QUANTILES), 100_000).alias("v"))
+        parts.append(qs.select(F.lit(dataset).alias("dataset"),
+                               F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in DISTANCE_QUANTILES]),
+                                                      "v")).alias("z"))
+                     .select("dataset", F.col("z.0").alias("q"), F.col("z.v").alias("value"),
+                             F.lit(total).cast("bigint").alias("pairs")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---- k-means jobs ---------------------------------------------------------------------------------------------
 
 def sample_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
