@@ -239,6 +239,46 @@ SELECT attribute, value, attribute || '_' || replace(value, ' ', '_') AS column_
 FROM v"""
 
 
+_DEFAULT_MODELS = _MODELS.replace(
+    "FROM model_centers",
+    "FROM model_centers WHERE model_id IN ('core_k6_2025_12', 'keyed_k4_2025_12', 'wide_k5_2025_12')")
+
+STREAM_SCORE_LINES = f"""WITH {PARSED_LINES}, {_DEFAULT_MODELS}, {_NEAREST.format(source='valid', key='line_id')}
+SELECT line_id, model_id, cluster, d AS distance FROM best WHERE rn = 1"""
+
+STREAM_NEW_POINTS = f"""WITH {TRAINING_LINES}
+SELECT p.dataset, p.point_id, p.features, l.exported_at AS first_exported_at
+FROM points p JOIN vector_lines l ON l.line_id = p.point_id"""
+
+STREAM_CLUSTER_COUNTS = f"""WITH {TRAINING_LINES}, {_DEFAULT_MODELS}, {_NEAREST.format(source='training', key='line_id')}
+SELECT model_id, date_trunc('hour', exported_at) AS window_start, cluster, count(*) AS lines
+FROM best WHERE rn = 1 GROUP BY model_id, date_trunc('hour', exported_at), cluster"""
+
+CUSTOMER_SEGMENT_TABLE = f"""WITH {PARSED_LINES}, {KEPT_LINES},
+{_MODELS.replace('FROM model_centers', "FROM model_centers WHERE model_id = 'keyed_k4_2025_12'")},
+ranked AS (
+  SELECT v.*, row_number() OVER (PARTITION BY customer_ref ORDER BY exported_at DESC, line_id DESC) AS pos
+  FROM valid v JOIN kept USING (line_id) WHERE v.dataset = 'profile_keyed'
+), cur AS (SELECT * EXCLUDE (pos) FROM ranked WHERE pos = 1),
+{_NEAREST.format(source='cur', key='customer_ref')}
+SELECT customer_ref, line_id, exported_at, features, cluster, d AS distance FROM best WHERE rn = 1"""
+
+VALIDATE_RUN_CONFIGS = f"""WITH {TRAINING_LINES}, counts AS (SELECT dataset, count(*) AS points FROM points GROUP BY dataset)
+SELECT r.run_id, r.dataset, CASE
+    WHEN r.dataset NOT IN ('profile_core', 'profile_keyed', 'usage_wide') THEN 'unknown_feed'
+    WHEN r.k IS NULL OR r.k < 1 THEN 'bad_k'
+    WHEN r.t2 IS NULL OR isnan(r.t2) OR r.t2 < 0 THEN 'bad_t2'
+    WHEN r.t1 IS NULL OR isnan(r.t1) OR r.t1 <= r.t2 THEN 't1_not_above_t2'
+    WHEN r.max_iterations IS NULL THEN 'bad_iterations'
+    WHEN r.epsilon IS NULL OR isnan(r.epsilon) OR r.epsilon < 0 THEN 'bad_epsilon'
+    WHEN r.n_shards IS NULL OR r.n_shards < 1 THEN 'bad_shards'
+    WHEN r.seed IS NULL THEN 'bad_seed'
+    WHEN r.k > coalesce(c.points, 0) THEN 'k_above_points'
+    ELSE 'ok' END AS status,
+  CASE WHEN r.dataset IN ('profile_core', 'profile_keyed', 'usage_wide') THEN coalesce(c.points, 0) END AS points
+FROM run_configs r LEFT JOIN counts c USING (dataset)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by the name of the job it states."""
     return {
@@ -266,4 +306,10 @@ def reference_sql() -> dict[str, str]:
         "channel_centroids": CHANNEL_CENTROIDS,
         "assemble_features": ASSEMBLE_FEATURES,
         "categorical_levels": CATEGORICAL_LEVELS,
+        "stream_score_lines": STREAM_SCORE_LINES,
+        "stream_quarantine": QUARANTINE_VECTOR_LINES,
+        "stream_new_points": STREAM_NEW_POINTS,
+        "stream_cluster_counts": STREAM_CLUSTER_COUNTS,
+        "customer_segment_table": CUSTOMER_SEGMENT_TABLE,
+        "validate_run_configs": VALIDATE_RUN_CONFIGS,
     }

@@ -56,7 +56,7 @@ def run_status(configs: DataFrame, feed_points: DataFrame) -> DataFrame:
               .when(_missing_or_nan(F.col("epsilon")) | (F.col("epsilon") < 0), F.lit("bad_epsilon"))
               .when(F.col("n_shards").isNull() | (F.col("n_shards") < 1), F.lit("bad_shards"))
               .when(F.col("seed").isNull(), F.lit("bad_seed"))
-              .when(k > F.col("points"), F.lit("k_above_points"))
+              .when(k > F.coalesce(F.col("points"), F.lit(0)), F.lit("k_above_points"))
               .otherwise(F.lit("ok")))
     return (configs.join(F.broadcast(feed_points), "dataset", "left")
             .select("run_id", "dataset", status.alias("status"),

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from segmenta.plans import customers, feeds, models, training
+from segmenta.plans import customers, feeds, models, runs, streams, training
 from segmenta.plans.reference_sql import reference_sql
 from tests.compare import assert_same, duck
 
 JOBS = {}
-for module in (feeds, training, models, customers):
+for module in (feeds, training, models, customers, runs, streams):
     for name in reference_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
