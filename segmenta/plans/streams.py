@@ -57,7 +57,7 @@ def stream_new_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed's distinct vectors, emitted once by the first line carrying them."""
     base = scratch_path(spark, "stream-new-points")
     S.new_points(spark, _lines_path(tables_dir), f"{base}/points", f"{base}/_checkpoint")
-    return S.read_sink(spark, f"{base}/points", S.NEW_POINTS_SCHEMA)
+    return S.read_new_points(spark, f"{base}/points")
 
 
 def customer_segment_table(spark: SparkSession, tables_dir: str) -> DataFrame:

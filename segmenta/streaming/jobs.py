@@ -9,8 +9,10 @@ arrived and stops (``availableNow``); running it again with the same folders res
 where it stopped.
 
 Jobs that ignore re-deliveries first pass the lines through a ``first deliveries``
-stage (one flag of state per physical line) whose Parquet output the next stage
-streams from, so each stage has a single stateful operator.
+stage (a streaming aggregate per physical line) whose Parquet output the next stage
+streams from, so each stage has a single stateful operator. Keyed state is built-in
+streaming aggregation throughout: it runs in the JVM, is combined map-side before the
+shuffle and lives in the checkpointed state store.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from segmenta.functions.vectors import zero_normalised
 from segmenta.operators import models as M
 from segmenta.sources import lines as L
 from segmenta.streaming.sources import LINE_SCHEMA, line_stream
-from segmenta.streaming.state import first_arrivals, latest_per_key
 
 SCORED_SCHEMA = "line_id bigint, model_id string, cluster int, distance double"
 QUARANTINE_SCHEMA = ("line_id bigint, dataset string, file_name string, line_no bigint, reason string, "
@@ -95,20 +96,58 @@ def quarantine_lines(spark: SparkSession, lines_path: str, out: str, checkpoint:
     run(L.quarantine(stream).writeStream.format("parquet").option("path", out), checkpoint)
 
 
+def high_water(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """Largest line id of the micro-batches before ``batch_id``, or None before the first."""
+    marks = read_sink(spark, path, "high_water bigint", batched=True)
+    row = marks.where(F.col("batch_id") < batch_id).agg(F.max("high_water")).first()
+    return None if row is None else row[0]
+
+
+def first_arrival_writer(spark: SparkSession, out: str, marks: str, columns: list[str]):
+    """``foreachBatch`` function keeping the keys whose first row arrived in this batch.
+
+    The stream's aggregate emits every key touched by the batch with its first row
+    (``line_id`` and the rest of ``columns``) and its largest line id (``last``). Lines arrive in
+    ascending line id, so a key is new exactly when its first line id exceeds the
+    largest line id of all earlier batches, the high-water mark saved per batch.
+    Both writes go to the batch's own folder, so a replayed batch lands once. The
+    batch is read twice (its largest line id, then its new keys) instead of cached: a
+    cached aggregate batch trips Spark's cache lookup for array-valued state.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prev = high_water(spark, marks, batch_id)
+        top = batch.agg(F.max("last")).first()[0]
+        new = batch if prev is None else batch.where(F.col("line_id") > F.lit(prev))
+        new.select(*columns).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        mark = top if prev is None or (top is not None and top > prev) else prev
+        spark.createDataFrame([(mark,)], "high_water bigint").coalesce(1).write.mode("overwrite").parquet(
+            f"{marks}/batch_id={batch_id}")
+    return write
+
+
 def first_deliveries(spark: SparkSession, lines_path: str, out: str, checkpoint: str,
                      datasets: tuple[str, ...] | None = None, max_files_per_trigger: int | None = None) -> None:
     """Keep the first-arriving delivery of each physical line (file and line number).
 
-    The feed filter reaches the scan. Export times travel as microseconds through the
-    stateful step and are restored after it.
+    A streaming aggregate per physical line holds its first delivery and largest line
+    id in the state store; only physical lines first seen in a batch are written, to
+    ``<out>/batch_id=N``. The feed filter reaches the scan.
     """
     stream = line_stream(spark, lines_path, max_files_per_trigger)
     if datasets:
         stream = stream.where(F.col("dataset").isin(*datasets))
-    micros = stream.withColumn("exported_at", F.unix_micros("exported_at"))
-    firsts = first_arrivals(micros, ["file_name", "line_no"])
-    restored = firsts.withColumn("exported_at", F.timestamp_micros("exported_at"))
-    run(restored.writeStream.format("parquet").option("path", out), checkpoint)
+    agg = (stream.groupBy("file_name", "line_no")
+           .agg(F.min(F.struct("line_id", "dataset", "line", "exported_at")).alias("first"),
+                F.max("line_id").alias("last"))
+           .select("file_name", "line_no", "first.*", "last"))
+    cols = ["line_id", "dataset", "file_name", "line_no", "line", "exported_at"]
+    writer = first_arrival_writer(spark, out, f"{out}_marks", cols)
+    run(agg.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The first deliveries written by ``first_deliveries``, in the raw line layout."""
+    return read_sink(spark, path, LINE_SCHEMA, batched=True).drop("batch_id")
 
 
 def cluster_counts(spark: SparkSession, deliveries_path: str, models: list[M.StoredModel], out: str,
@@ -119,7 +158,7 @@ def cluster_counts(spark: SparkSession, deliveries_path: str, models: list[M.Sto
     export time is; the window state is small (hours x clusters). Complete mode writes
     the whole count table each micro-batch to its own folder; the newest is current.
     """
-    stream = spark.readStream.schema(LINE_SCHEMA).parquet(deliveries_path)
+    stream = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(deliveries_path)
     valid = L.parse_lines(stream).where(F.col("reason").isNull())
     scored = M.score_all(valid, models, ["line_id", "exported_at"])
     counts = (scored.groupBy("model_id", F.date_trunc("hour", "exported_at").alias("window_start"), "cluster")
@@ -131,32 +170,48 @@ def new_points(spark: SparkSession, lines_path: str, out: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Emit each feed's distinct vector once, from the first line that carries it.
 
-    Re-deliveries repeat an earlier line's vector, so they never emit. Vectors are
-    compared as numbers (``-0`` equals ``0``).
+    A streaming aggregate per (feed, vector) keeps the first line and the largest
+    line id; it is combined map-side, so a vector carried by a large share of the lines
+    costs one row per task. Re-deliveries repeat an earlier line's vector, so they
+    never emit. Vectors are compared as numbers (``-0`` equals ``0``).
     """
     stream = line_stream(spark, lines_path, max_files_per_trigger)
     valid = (L.valid_features(stream, extra=("exported_at",))
-             .withColumn("features", zero_normalised("features"))
-             .withColumn("exported_at", F.unix_micros("exported_at")))
-    firsts = first_arrivals(valid, ["dataset", "features"])
-    emitted = firsts.select("dataset", F.col("line_id").alias("point_id"), "features",
-                            F.timestamp_micros("exported_at").alias("first_exported_at"))
-    run(emitted.writeStream.format("parquet").option("path", out), checkpoint)
+             .withColumn("features", zero_normalised("features")))
+    # Streaming state keys on an exact text form of the vector: Spark's double-to-text
+    # cast is one-to-one, and -0 is already folded into 0.
+    vector_key = F.concat_ws(",", F.transform("features", lambda x: x.cast("string")))
+    agg = (valid.groupBy("dataset", vector_key.alias("vector_key"))
+           .agg(F.min(F.struct("line_id", "exported_at", "features")).alias("first"), F.max("line_id").alias("last"))
+           .select("dataset", "first.*", "last"))
+    writer = first_arrival_writer(spark, out, f"{out}_marks", ["dataset", "line_id", "features", "exported_at"])
+    run(agg.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+
+
+def read_new_points(spark: SparkSession, path: str) -> DataFrame:
+    """Emitted points in their published layout."""
+    rows = read_sink(spark, path, "dataset string, line_id bigint, features array<double>, exported_at timestamp",
+                     batched=True)
+    return rows.select("dataset", F.col("line_id").alias("point_id"), "features",
+                       F.col("exported_at").alias("first_exported_at"))
 
 
 def segment_changes(spark: SparkSession, deliveries_path: str, model: M.StoredModel, out: str,
                     checkpoint: str) -> None:
     """Upsert log of the customer segment table.
 
-    Each keyed line is scored, then a customer's row changes only when a line with a
-    later export time (ties to the larger line id) arrives; the changed rows of every
-    micro-batch are written to their own folder. ``segment_table`` folds the log into
-    the table.
+    Each keyed first delivery is scored; a streaming aggregate per customer keeps the
+    row with the latest (export time, line id), so a line arriving late with an older
+    export time never wins. Update mode emits, per micro-batch, the current row of every
+    customer the batch touched, into that batch's folder; ``segment_table`` folds the
+    log into the table.
     """
-    stream = spark.readStream.schema(LINE_SCHEMA).parquet(deliveries_path)
+    stream = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(deliveries_path)
     keyed = _keyed_with_time(stream, model.dataset)
     scored = M.score(keyed, model.centers, ["customer_ref", "line_id", "ts", "features"])
-    latest = latest_per_key(scored, "customer_ref", ("ts", "line_id"))
+    latest = (scored.groupBy("customer_ref")
+              .agg(F.max(F.struct("ts", "line_id", "features", "cluster", "distance")).alias("r"))
+              .select("customer_ref", "r.*"))
     run(latest.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
 
 

@@ -97,7 +97,7 @@ def test_new_points(spark, case):
     pts = P.distinct_points(L.training_lines(lines)).select("dataset", "point_id", "features")
     expected = (pts.join(lines.select(F.col("line_id").alias("point_id"),
                                       F.col("exported_at").alias("first_exported_at")), "point_id"))
-    got = S.read_sink(spark, f"{out}/sink", S.NEW_POINTS_SCHEMA)
+    got = S.read_new_points(spark, f"{out}/sink")
     assert_same(got, expected.select("dataset", "point_id", "features", "first_exported_at").toPandas())
 
 
