@@ -104,8 +104,15 @@ class FeatureVectors:
 
 def feature_vectors(df: DataFrame, numeric: list[str], levels: dict[str, list[tuple[str, str]]],
                     categorical: list[str], keep: tuple[str, ...] = (), id_col: str = "customer_id") -> FeatureVectors:
-    """Numeric attributes then indicators, for distinct complete rows of ``df``."""
-    rows = df.distinct()
+    """Numeric attributes then indicators, for distinct complete rows of ``df``.
+
+    Rows repeated in full collapse to one. Text columns the vectors do not use take
+    part in that comparison as SHA-256 digests, so long free text is not shuffled.
+    """
+    used = {id_col, *numeric, *categorical, *keep}
+    digest = [F.sha2(F.col(f.name), 256).alias(f.name) if f.name not in used and f.dataType.simpleString() == "string"
+              else F.col(f.name) for f in df.schema.fields]
+    rows = df.select(*digest).distinct()
     nums = [F.col(n).cast("double") for n in numeric]
     complete = None
     for n in nums:

@@ -11,7 +11,7 @@ from segmenta.operators import features as FE
 from segmenta.operators import kmeans as K
 from segmenta.operators import models as M
 from segmenta.operators.points import persist_points
-from segmenta.session import read_table
+from segmenta.session import read_table, scratch_path
 from segmenta.sources import catalog as CAT
 
 DEFAULT_CATALOG = "customer_attrs_v1"
@@ -170,10 +170,19 @@ def segmentation(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (
     return fv, vectors, model
 
 
-def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segment of every complete customer vector under the trained model."""
-    _, vectors, model = segmentation(spark, tables_dir)
-    return M.score(vectors, model.centers, ["customer_id"])
+def segment_customers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Segment of every complete customer vector under the trained model.
+
+    Writes ``<output_dir>/centers`` (the final model), ``<output_dir>/left_out`` (rows
+    left out for missing or non-finite values) and ``<output_dir>/segments`` (the
+    customer segment table), and returns the written segment table.
+    """
+    out = (output_dir or scratch_path(spark, "customer-segmentation")).rstrip("/")
+    fv, vectors, model = segmentation(spark, tables_dir)
+    fv.left_out.coalesce(1).write.mode("overwrite").parquet(f"{out}/left_out")
+    model.centers_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/centers")
+    M.score(vectors, model.centers, ["customer_id"]).write.mode("overwrite").parquet(f"{out}/segments")
+    return spark.read.parquet(f"{out}/segments")
 
 
 def customer_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
