@@ -4,9 +4,10 @@ Two families:
 
 * column-to-column forms (``euclidean``, ``cosine``) use higher-order array
   functions and work for any width;
-* column-to-constant forms (``distance_to``, ``nearest``) take the centres as one
-  literal array. They are used wherever the centres are a small, driver-known table
-  (k-means centres, stored models), and need no join or broadcast.
+* column-to-constant forms (``distance_to``, ``nearest``) take the centres as
+  constants, written out as plain arithmetic when k x width is moderate. They are
+  used wherever the centres are a small, driver-known table (k-means centres, stored
+  models), and need no join or broadcast.
 
 Distances are Euclidean and not squared; squared differences are summed left to
 right, dimension by dimension, so every engine and the in-task NumPy kernel agree to
@@ -69,16 +70,44 @@ def distance_to(features, center: Sequence[float]) -> Column:
     return euclidean(features, vector_literal(center))
 
 
+# Largest k x width for which distances to constant centres are written out term by
+# term; plain arithmetic stays inside whole-stage generated code, while the
+# higher-order form (used above the limit) is evaluated row by row.
+UNROLL_CELLS = 4096
+
+
+def _unrolled_distance(f: Column, center: Sequence[float]) -> Column:
+    """sqrt of the squared differences summed left to right, as plain arithmetic."""
+    acc = None
+    for i, c in enumerate(center):
+        d = F.get(f, i) - F.lit(float(c))
+        acc = d * d if acc is None else acc + d * d
+    return F.sqrt(acc)
+
+
+def _distances(f: Column, centers: Sequence[Sequence[float]]) -> list[Column]:
+    return [_unrolled_distance(f, c) for c in centers]
+
+
+def _unrolled(centers: Sequence[Sequence[float]]) -> bool:
+    return len(centers) * max(len(c) for c in centers) <= UNROLL_CELLS
+
+
 def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
     """Struct ``(distance, cluster)`` of the nearest constant centre.
 
-    The centres are one literal array, so the expression stays the same size for any
-    k and width. Ties go to the lowest cluster index because structs compare field by
-    field.
+    Ties go to the lowest cluster index because structs compare field by field. Up to
+    ``UNROLL_CELLS`` the distances are unrolled arithmetic; beyond it the centres are
+    one literal array scanned by a higher-order function, so the expression size stays
+    bounded. Both sum in the same order and give the same bits.
     """
     if not centers:
         raise ValueError("nearest() needs at least one centre")
     f = _col(features)
+    if _unrolled(centers):
+        scored = [F.struct(d.alias("distance"), F.lit(j).alias("cluster"))
+                  for j, d in enumerate(_distances(f, centers))]
+        return scored[0] if len(scored) == 1 else F.least(*scored)
     scored = F.transform(centers_literal(centers),
                          lambda c, j: F.struct(euclidean(f, c).alias("distance"), j.alias("cluster")))
     return F.array_min(scored)
@@ -86,7 +115,10 @@ def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
 
 def distance_to_cluster(features, cluster, centers: Sequence[Sequence[float]]) -> Column:
     """Distance from each row to the constant centre numbered by ``cluster``."""
-    return euclidean(features, F.get(centers_literal(centers), _col(cluster)))
+    f = _col(features)
+    if _unrolled(centers):
+        return F.get(F.array(*_distances(f, centers)), _col(cluster))
+    return euclidean(f, F.get(centers_literal(centers), _col(cluster)))
 
 
 def elementwise(agg, features, width: int, weight=None) -> list[Column]:

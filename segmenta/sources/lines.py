@@ -36,9 +36,24 @@ def trim_edges(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE, "")
 
 
+# The same characters without the tab, which separates fields.
+_SPACE = r"[\x00-\x08\x0a-\x20]"
+# One well-formed field: a decimal number or a non-finite spelling.
+_FIELD = r"([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|\+Infinity|-Infinity)"
+
+
+def _stripped(line: Column) -> Column:
+    return F.regexp_replace(line, r"\t+$", "")
+
+
+def _normalised(line: Column) -> Column:
+    """The line without trailing tabs and with every field trimmed of edge characters."""
+    return F.regexp_replace(_stripped(line), rf"{_SPACE}+(?=\t|$)|(?<=\t|^){_SPACE}+", "")
+
+
 def _fields(line: Column) -> Column:
-    stripped = F.regexp_replace(line, r"\t+$", "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, "\t", -1))
+    return F.when(_stripped(line) == "", F.array().cast("array<string>")).otherwise(
+        F.split(_normalised(line), "\t", -1))
 
 
 def field_count(line: Column) -> Column:
@@ -57,32 +72,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``field_count``, ``reason`` (NULL when valid), ``customer_ref`` and ``features``.
 
     Works on any DataFrame with ``dataset`` and ``line`` columns, batch or stream. The
-    rules are array expressions over the split fields, the same for every feed but for
-    its width and whether a customer reference leads.
+    fields are trimmed by one regular-expression pass over the line, checked by one
+    pattern over the whole line and cast as one array, so parsing is plain generated
+    code with no per-element function calls.
     """
     ds = F.col("dataset")
     keyed = ds.isin(*KEYED_FEEDS)
     staged = (lines
-              .withColumn("_t", F.transform(_fields(F.col("line")), trim_edges))
+              .withColumn("_n", _normalised(F.col("line")))
+              .withColumn("_t", F.when(_stripped(F.col("line")) == "", F.array().cast("array<string>"))
+                          .otherwise(F.split("_n", "\t", -1)))
               .withColumn("field_count", F.size("_t").cast("int"))
               .withColumn("_w", _width_of(ds))
-              .withColumn("_v", F.when(keyed, F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(1))))
-                          .otherwise(F.col("_t")))
               .withColumn("_k", F.when(keyed & F.get("_t", 0).rlike(_INTEGER),
                                        F.get("_t", 0).try_cast("bigint"))))
-    bad_field = F.exists("_v", lambda t: ~(t.rlike(_DECIMAL) | t.isin(*_SPECIAL)))
-    non_finite = F.exists("_v", lambda t: t.isin(*_SPECIAL) | (F.abs(t.try_cast("double")) == F.lit(float("inf"))))
+    values = F.when(keyed, F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(1)))).otherwise(F.col("_t"))
+    well_formed = F.when(keyed, F.col("_n").rlike(rf"^[^\t]*(\t{_FIELD})*$")).otherwise(
+        F.col("_n").rlike(rf"^{_FIELD}(\t{_FIELD})*$"))
+    numbers = values.cast("array<double>")
+    top, bottom = F.array_max(numbers), F.array_min(numbers)
+    non_finite = F.isnan(top) | (top == F.lit(float("inf"))) | (bottom == F.lit(float("-inf")))
     reason = (F.when(F.col("_w").isNull(), F.lit("unknown_feed"))
               .when(F.col("line").rlike(_BLANK), F.lit("empty"))
               .when(keyed & F.col("_k").isNull(), F.lit("bad_key"))
               .when(F.col("field_count") != F.col("_w"), F.lit("width"))
-              .when(bad_field, F.lit("bad_field"))
+              .when(~well_formed, F.lit("bad_field"))
               .when(non_finite, F.lit("non_finite")))
     valid = F.col("reason").isNull()
     return (staged.withColumn("reason", reason)
             .withColumn("customer_ref", F.when(valid, F.col("_k")))
-            .withColumn("features", F.when(valid, F.transform("_v", lambda t: t.cast("double"))))
-            .drop("_t", "_w", "_v", "_k"))
+            .withColumn("features", F.when(valid, numbers))
+            .drop("_n", "_t", "_w", "_k"))
 
 
 def read_points(lines: DataFrame) -> DataFrame:
