@@ -71,9 +71,10 @@ def distance_to(features, center: Sequence[float]) -> Column:
 
 
 # Largest k x width for which distances to constant centres are written out term by
-# term; plain arithmetic stays inside whole-stage generated code, while the
-# higher-order form (used above the limit) is evaluated row by row.
-UNROLL_CELLS = 4096
+# term. Plain arithmetic runs as generated code, but the constants are part of that
+# code, so every new set of centres compiles anew: worth it for scoring with a stored
+# model (compiled once per job), not inside k-means passes, which pass unroll=False.
+UNROLL_CELLS = 256
 
 
 def _unrolled_distance(f: Column, center: Sequence[float]) -> Column:
@@ -89,11 +90,11 @@ def _distances(f: Column, centers: Sequence[Sequence[float]]) -> list[Column]:
     return [_unrolled_distance(f, c) for c in centers]
 
 
-def _unrolled(centers: Sequence[Sequence[float]]) -> bool:
-    return len(centers) * max(len(c) for c in centers) <= UNROLL_CELLS
+def _unrolled(centers: Sequence[Sequence[float]], unroll: bool) -> bool:
+    return unroll and len(centers) * max(len(c) for c in centers) <= UNROLL_CELLS
 
 
-def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
+def nearest(features, centers: Sequence[Sequence[float]], unroll: bool = True) -> Column:
     """Struct ``(distance, cluster)`` of the nearest constant centre.
 
     Ties go to the lowest cluster index because structs compare field by field. Up to
@@ -104,7 +105,7 @@ def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
     if not centers:
         raise ValueError("nearest() needs at least one centre")
     f = _col(features)
-    if _unrolled(centers):
+    if _unrolled(centers, unroll):
         scored = [F.struct(d.alias("distance"), F.lit(j).alias("cluster"))
                   for j, d in enumerate(_distances(f, centers))]
         return scored[0] if len(scored) == 1 else F.least(*scored)
@@ -113,10 +114,10 @@ def nearest(features, centers: Sequence[Sequence[float]]) -> Column:
     return F.array_min(scored)
 
 
-def distance_to_cluster(features, cluster, centers: Sequence[Sequence[float]]) -> Column:
+def distance_to_cluster(features, cluster, centers: Sequence[Sequence[float]], unroll: bool = True) -> Column:
     """Distance from each row to the constant centre numbered by ``cluster``."""
     f = _col(features)
-    if _unrolled(centers):
+    if _unrolled(centers, unroll):
         return F.get(F.array(*_distances(f, centers)), _col(cluster))
     return euclidean(f, F.get(centers_literal(centers), _col(cluster)))
 

@@ -8,7 +8,8 @@ usually become plain Lloyd passes; the lookup joins are skipped when no centre i
 anchored.
 
 Only the k centres ever reach the driver. Each pass is one hash aggregate over the
-persisted points with the centres as literals in an unrolled distance expression.
+persisted points with the centres as one literal array, so the generated code is
+the same for every pass.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def assign_points(points: DataFrame, centers: list[list[float]], lookup: DataFra
 
     The canopy centre wins when there is one, even if another is nearer.
     """
-    near = nearest("features", centers)
+    near = nearest("features", centers, unroll=False)
     base = points.select("point_id", "features", "weight", near.alias("_n"))
     if lookup is not None:
         base = base.join(lookup, "point_id", "left")
@@ -108,7 +109,8 @@ def assign_points(points: DataFrame, centers: list[list[float]], lookup: DataFra
         base = base.withColumn("lookup", F.lit(NO_CANOPY))
     via = F.coalesce(F.col("lookup"), F.lit(NO_CANOPY)) >= 0
     cluster = F.when(via, F.col("lookup")).otherwise(F.col("_n.cluster")).cast("int")
-    dist = F.when(via, distance_to_cluster("features", F.col("lookup"), centers)).otherwise(F.col("_n.distance"))
+    to_lookup = distance_to_cluster("features", F.col("lookup"), centers, unroll=False)
+    dist = F.when(via, to_lookup).otherwise(F.col("_n.distance"))
     return base.select("point_id", cluster.alias("cluster"), dist.alias("distance"), via.alias("via_canopy"),
                        "weight", F.col("_n.cluster").cast("int").alias("nearest_cluster"),
                        F.col("_n.distance").alias("nearest_distance"), "features")
