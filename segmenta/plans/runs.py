@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from segmenta.operators import canopy as C
 from segmenta.operators import kmeans as K
 from segmenta.operators import points as P
-from segmenta.plans.training import all_points, train
+from segmenta.plans.training import all_points, in_parallel, train
 from segmenta.session import default_partitions, read_table, reliable, scratch_path
 from segmenta.sources import lines as L
 
@@ -78,9 +78,9 @@ def run_requested_trainings(spark: SparkSession, tables_dir: str, output_dir: st
 
     Writes ``<output_dir>/status`` (one row per run, ``trained`` or ``failed`` for runs
     that passed validation) and ``<output_dir>/centers`` (one row per run and cluster),
-    and returns the written centres. Runs train one after another; each training is a
-    distributed job over the shared persisted points and canopies, and a run that fails
-    is recorded without stopping the others.
+    and returns the written centres. Runs train from a few driver threads at once; each
+    training is a series of distributed jobs over the shared persisted points and
+    canopies, and a run that fails is recorded without stopping the others.
     """
     out = (output_dir or scratch_path(spark, "requested-trainings")).rstrip("/")
     status = reliable(validate_run_configs(spark, tables_dir))
@@ -88,13 +88,17 @@ def run_requested_trainings(spark: SparkSession, tables_dir: str, output_dir: st
     ok = (configs.join(status.where(F.col("status") == "ok").select("run_id"), "run_id")
           .orderBy("run_id").collect())
     outcome, centres = {}, []
-    for r in ok:
-        try:
-            model = train(spark, tables_dir, dataset=r["dataset"], k=int(r["k"]), t1=float(r["t1"]),
-                          t2=float(r["t2"]), max_iterations=int(r["max_iterations"]), epsilon=float(r["epsilon"]),
-                          seed=int(r["seed"]), n_shards=int(r["n_shards"]))
-        except Exception as err:  # recorded per run; the other runs go on
-            outcome[r["run_id"]] = ("failed", str(err).splitlines()[0][:500] if str(err) else type(err).__name__)
+
+    def one(r):
+        return train(spark, tables_dir, dataset=r["dataset"], k=int(r["k"]), t1=float(r["t1"]), t2=float(r["t2"]),
+                     max_iterations=int(r["max_iterations"]), epsilon=float(r["epsilon"]), seed=int(r["seed"]),
+                     n_shards=int(r["n_shards"]))
+
+    models = in_parallel([lambda r=r: one(r) for r in ok])
+    for r, model in zip(ok, models):
+        if isinstance(model, Exception):  # recorded per run; the other runs go on
+            err = str(model)
+            outcome[r["run_id"]] = ("failed", err.splitlines()[0][:500] if err else type(model).__name__)
             continue
         outcome[r["run_id"]] = ("trained", None)
         centres += [(int(r["run_id"]), j, c, int(model.sizes[j]), int(model.iterations))

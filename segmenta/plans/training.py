@@ -7,6 +7,9 @@ report reuses them.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,26 @@ _CANOPIES: dict[tuple, C.Canopies] = {}
 
 
 _LINES: dict[tuple, DataFrame] = {}
+# Builds of shared tables run one at a time, so concurrent trainings reuse them.
+_BUILD = threading.RLock()
+# Trainings submitted at once by jobs that train several independent models.
+PARALLEL_TRAININGS = 4
+
+
+def in_parallel(tasks: list[Callable[[], object]], workers: int = PARALLEL_TRAININGS) -> list:
+    """Run independent driver-side tasks (each a series of Spark jobs) from a few threads.
+
+    Spark schedules the jobs of all threads at once, so short passes of different
+    trainings fill the cluster together. Results keep the order of ``tasks``; an
+    exception is returned in place of its task's result.
+    """
+    def guarded(task):
+        try:
+            return task()
+        except Exception as err:  # handed back to the caller, which decides per task
+            return err
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return list(pool.map(guarded, tasks))
 
 
 def training_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,31 +71,34 @@ def training_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     the text again.
     """
     key = (id(spark), tables_dir)
-    if key not in _LINES:
-        lines = read_table(spark, tables_dir, "vector_lines")
-        _LINES[key] = reliable(L.training_lines(lines, ("file_name", "exported_at")))
+    with _BUILD:
+        if key not in _LINES:
+            lines = read_table(spark, tables_dir, "vector_lines")
+            _LINES[key] = reliable(L.training_lines(lines, ("file_name", "exported_at")))
     return _LINES[key]
 
 
 def all_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persisted training points of every feed (``dataset, point_id, features, weight``)."""
     key = (id(spark), tables_dir, "*")
-    if key not in _FEEDS:
-        lines = training_lines_table(spark, tables_dir).select("line_id", "dataset", "features")
-        pts = P.persist_points(P.distinct_points(lines))
-        _FEEDS[key] = Feed("*", pts, 0)
+    with _BUILD:
+        if key not in _FEEDS:
+            lines = training_lines_table(spark, tables_dir).select("line_id", "dataset", "features")
+            pts = P.persist_points(P.distinct_points(lines))
+            _FEEDS[key] = Feed("*", pts, 0)
     return _FEEDS[key].points
 
 
 def feed(spark: SparkSession, tables_dir: str, dataset: str) -> Feed:
     """One feed's training points, built once per session and folder."""
     key = (id(spark), tables_dir, dataset)
-    if key not in _FEEDS:
-        if dataset not in L.FEATURE_WIDTHS:
-            raise ValueError(f"unknown feed {dataset!r}")
-        pts = all_points(spark, tables_dir)
-        one = reliable(P.feed_points(pts, dataset))
-        _FEEDS[key] = Feed(dataset, one, L.FEATURE_WIDTHS[dataset])
+    with _BUILD:
+        if key not in _FEEDS:
+            if dataset not in L.FEATURE_WIDTHS:
+                raise ValueError(f"unknown feed {dataset!r}")
+            pts = all_points(spark, tables_dir)
+            one = reliable(P.feed_points(pts, dataset))
+            _FEEDS[key] = Feed(dataset, one, L.FEATURE_WIDTHS[dataset])
     return _FEEDS[key]
 
 
@@ -85,9 +111,10 @@ def canopies(spark: SparkSession, tables_dir: str, dataset: str, t1: float, t2:
     """The feed's two-level canopies, built once per parameter set."""
     C.check_radii(t1, t2)
     key = (id(spark), tables_dir, dataset, float(t1), float(t2), int(seed), int(n_shards))
-    if key not in _CANOPIES:
-        f = feed(spark, tables_dir, dataset)
-        _CANOPIES[key] = C.merge_canopies(points_with_priority(f, seed), t1, t2, f.width, n_shards)
+    with _BUILD:
+        if key not in _CANOPIES:
+            f = feed(spark, tables_dir, dataset)
+            _CANOPIES[key] = C.merge_canopies(points_with_priority(f, seed), t1, t2, f.width, n_shards)
     return _CANOPIES[key]
 
 
@@ -318,16 +345,24 @@ def resume_training(spark: SparkSession, tables_dir: str, stop_after: int = 2) -
 
 
 def elbow_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Squared-distance cost of canopy k-means for k = 2..10, sharing points and canopies."""
+    """Squared-distance cost of canopy k-means for k = 2..10, sharing points and canopies.
+
+    The nine trainings are independent and run from a few driver threads at once; the
+    points and canopies they share are built first.
+    """
     d = dict(DEFAULTS)
     f = feed(spark, tables_dir, d["dataset"])
-    rows = []
-    for k in range(2, 11):
-        d["k"] = k
-        model = train(spark, tables_dir, **d)
-        near = nearest("features", model.centers)
+    canopies(spark, tables_dir, d["dataset"], d["t1"], d["t2"], d["seed"], d["n_shards"])
+
+    def one(k: int):
+        model = train(spark, tables_dir, **{**d, "k": k})
+        near = nearest("features", model.centers, unroll=False)
         per = (f.points.select(near["cluster"].alias("c"), (F.col("weight") * near["distance"] * near["distance"])
                                .alias("sq")).groupBy("c").agg(F.sum("sq").alias("sq")).collect())
-        cost = float(sum(r["sq"] for r in per))
-        rows.append((k, cost, model.iterations, k - len(per)))
+        return (k, float(sum(r["sq"] for r in per)), model.iterations, k - len(per))
+
+    rows = in_parallel([lambda k=k: one(k) for k in range(2, 11)])
+    for r in rows:
+        if isinstance(r, Exception):
+            raise r
     return spark.createDataFrame(rows, "k int, cost double, iterations int, empty_clusters int")
