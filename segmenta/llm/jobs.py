@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.llm.decontamination import find_items
+from segmenta.llm.jaccard import near_duplicates
 from segmenta.llm.language import train_language
 from segmenta.llm.quality import train_quality
+from segmenta.llm.substrings import remove_repeats, words_digest
 from segmenta.llm.toxicity import train_toxicity
 from segmenta.session import read_table
 
@@ -40,3 +43,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_language(documents, documents.where(_fold(4) != 2).select("doc_id", F.col("lang").alias("label")))
     return (documents.select("doc_id", (_fold(4) == 2).alias("held_out"), model.predict(F.col("text")).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of its text an earlier document already holds, and a digest of what stays."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select("document.doc_id", "n_words", "n_removed",
+                                            words_digest(F.col("kept_text").cast("binary")).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words lie in passages of benchmark items, and which items."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_items(documents, read_table(spark, tables_dir, "benchmark"))
+    return found.select("document.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, similarity of 0.8 or more."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -2,7 +2,8 @@
 
 One dictionary is built from good text, the other from bad text. The difference of the
 two compressed sizes, divided by the text's length, tells which kind a text resembles:
-good text is much shorter with the good dictionary, junk is not. Texts too short to tell,
+good text is much shorter with the good dictionary, junk is not. Texts are compressed in
+blocks of fixed size, so that the dictionaries weigh as much in a long text as in a short one. Texts too short to tell,
 and text that any dictionary compresses to almost nothing (repetition), are placed by the
 calibration, which sees the length and the compressed share beside the difference.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from segmenta.llm.labelled import fit_logistic, labelled_texts
 
 LEVEL = 3
+BLOCK = 1024
 
 
 def measures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
@@ -29,7 +31,7 @@ def measures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
         dictionary = zstandard.ZstdCompressionDict(words, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(LEVEL)
         packers.append(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False))
-    sizes = np.array([(len(t), *(len(p.compress(t)) for p in packers))
+    sizes = np.array([(len(t), *(sum(len(p.compress(t[i:i + BLOCK])) for i in range(0, len(t), BLOCK)) for p in packers))
                       for t in ((v.as_py() or b"") for v in texts)], float).reshape(-1, 3)
     length = sizes[:, 0] + 20
     difference, share = (sizes[:, 1] - sizes[:, 2]) / length, np.minimum(sizes[:, 1], sizes[:, 2]) / length

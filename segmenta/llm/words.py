@@ -85,6 +85,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets.astype(np.int64), np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
+def text_of(batch: pa.RecordBatch) -> pa.Array:
+    """The ``text`` field of the batch's ``document`` structs, as bytes."""
+    return batch.column("document").field("text").cast(pa.binary())
+
+
 def pieces(offsets: np.ndarray, size: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes each."""
     row, n = 0, len(offsets) - 1
