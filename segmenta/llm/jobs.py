@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from segmenta.llm.decontamination import find_items
 from segmenta.llm.jaccard import near_duplicates
 from segmenta.llm.language import train_language
+from segmenta.llm.mixing import mix_sources
+from segmenta.llm.neighbours import nearest_neighbours
 from segmenta.llm.quality import train_quality
 from segmenta.llm.substrings import remove_repeats, words_digest
 from segmenta.llm.toxicity import train_toxicity
-from segmenta.session import read_table
+from segmenta.llm.urls import judge_urls
+from segmenta.llm.warc import read_archives, write_archives
+from segmenta.session import read_table, scratch_path
 
 
 def _fold(folds: int) -> Column:
@@ -65,3 +69,35 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, similarity of 0.8 or more."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, equal pages once, and list what the archives hold."""
+    folder = scratch_path(spark, "archives")
+    pages = read_table(spark, tables_dir, "pages").select(
+        F.col("page_id").alias("key"), "url", F.col("html").cast("binary").alias("payload"))
+    write_archives(pages, folder, least_revisit=0)
+    return read_archives(spark, folder, with_payload=False).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), (5, 2, 1))
+
+
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be crawled by their URL, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).select(
+        "page.page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
