@@ -312,17 +312,18 @@ def one_pass(points: DataFrame, t1: float, t2: float, width: int, group: Column
     return centres, members
 
 
-def local_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards: int):
-    """First level: a canopy pass inside each shard ``pmod(point_id, n_shards)``."""
+def local_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards: int, shard_by: str = "point_id"):
+    """First level: a canopy pass inside each shard ``pmod(shard_by, n_shards)``."""
     if n_shards is None or n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     check_radii(t1, t2)
-    shard = F.pmod(F.col("point_id"), F.lit(int(n_shards)))
+    shard = F.pmod(F.col(shard_by), F.lit(int(n_shards)))
     centres, members = one_pass(points, t1, t2, width, shard)
     return reliable(centres), reliable(members)
 
 
-def merge_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards: int) -> Canopies:
+def merge_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards: int,
+                   shard_by: str = "point_id") -> Canopies:
     """Both levels: local canopies per shard, then a second pass over the local centres.
 
     A global canopy's members are the union of the members of every local canopy whose
@@ -330,7 +331,7 @@ def merge_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards
     (global, local) centre pair, a small table, so it joins to the large local
     membership table by broadcast; ``distinct`` then removes points reached twice.
     """
-    local_c, local_m = local_canopies(points, t1, t2, width, n_shards)
+    local_c, local_m = local_canopies(points, t1, t2, width, n_shards, shard_by)
     second_in = local_c.select(F.col("canopy_id").alias("point_id"), "priority", F.col("center").alias("features"))
     g_centres, g_members = one_pass(second_in, t1, t2, width)
     absorbed = reliable(g_members.select(F.col("canopy_id").alias("global_id"), F.col("point_id").alias("local_id")))

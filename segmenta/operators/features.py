@@ -3,7 +3,7 @@
 Numeric attributes named by a catalogue become the leading elements of a vector;
 categorical attributes are flattened into one indicator per distinct value; count-like
 attributes are rounded into integer buckets. All of it is projections and small
-aggregates; level lists are read to the driver only after their size is checked.
+aggregates; a flattened attribute's level names reach the driver, since they become columns.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of levels one categorical attribute may flatten into.
-MAX_LEVELS = 10_000
 INT_MAX = 2147483647
 
 
@@ -30,8 +28,7 @@ def assemble(df: DataFrame, names: list[str], id_col: str = "customer_id") -> Da
 def categorical_levels(df: DataFrame, attributes: list[str]) -> DataFrame:
     """``attribute, value, column_name, level_index, rows`` for every non-null value.
 
-    Values compare exactly; ``level_index`` follows code-point order. Raises when two
-    levels of an attribute would get the same column name.
+    Values compare exactly; ``level_index`` follows code-point order.
     """
     parts = []
     for a in attributes:
@@ -52,14 +49,7 @@ def level_column_expr() -> Column:
 
 
 def collect_levels(levels: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Level lists per attribute, in level order, after checking their size and names."""
-    sizes = levels.groupBy("attribute").agg(F.count(F.lit(1)).alias("n"),
-                                            F.countDistinct("column_name").alias("names")).collect()
-    for r in sizes:
-        if r["n"] > MAX_LEVELS:
-            raise ValueError(f"{r['attribute']} has {r['n']} levels, more than {MAX_LEVELS}")
-        if r["names"] != r["n"]:
-            raise ValueError(f"two levels of {r['attribute']} map to the same column name")
+    """Level lists per attribute, in level order."""
     out: dict[str, list[tuple[str, str]]] = {}
     for r in levels.orderBy("attribute", "level_index").collect():
         out.setdefault(r["attribute"], []).append((r["value"], r["column_name"]))
@@ -67,13 +57,20 @@ def collect_levels(levels: DataFrame) -> dict[str, list[tuple[str, str]]]:
 
 
 def flatten(df: DataFrame, levels: dict[str, list[tuple[str, str]]]) -> DataFrame:
-    """Replace each categorical attribute by one Boolean column per level (NULL gives false)."""
+    """Replace each categorical attribute by one Boolean column per level (NULL gives false).
+
+    Column names are compared without case. A level whose name is taken gets its index appended.
+    """
     cols = []
+    taken = {c.lower() for c in df.columns if c not in levels}
     for c in df.columns:
-        if c in levels:
-            cols.extend(F.coalesce(F.col(c) == F.lit(v), F.lit(False)).alias(name) for v, name in levels[c])
-        else:
+        if c not in levels:
             cols.append(F.col(c))
+        for i, (v, name) in enumerate(levels.get(c, [])):
+            while name.lower() in taken:
+                name = f"{name}_{i}"
+            taken.add(name.lower())
+            cols.append(F.coalesce(F.col(c) == F.lit(v), F.lit(False)).alias(name))
     return df.select(*cols)
 
 
@@ -102,6 +99,12 @@ class FeatureVectors:
     names: list[str]
 
 
+def _indicators(c: Column, values: list[str]) -> Column:
+    """1.0 at the place of the column's value, 0.0 elsewhere."""
+    listed = F.lit(values) if values else F.array().cast("array<string>")
+    return F.transform(listed, lambda v: F.when(c == v, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
 def feature_vectors(df: DataFrame, numeric: list[str], levels: dict[str, list[tuple[str, str]]],
                     categorical: list[str], keep: tuple[str, ...] = (), id_col: str = "customer_id") -> FeatureVectors:
     """Numeric attributes then indicators, for distinct complete rows of ``df``.
@@ -119,12 +122,11 @@ def feature_vectors(df: DataFrame, numeric: list[str], levels: dict[str, list[tu
         complete = finite(n) if complete is None else complete & finite(n)
     indicators, names = [], list(numeric)
     for a in categorical:
-        for v, name in levels.get(a, []):
-            indicators.append(F.when(F.col(a) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
-            names.append(name)
+        indicators.append(_indicators(F.col(a), [v for v, _ in levels.get(a, [])]))
+        names += [name for _, name in levels.get(a, [])]
     flagged = rows.withColumn("_complete", complete)
     vectors = (flagged.where("_complete")
-               .select(id_col, F.array(*nums, *indicators).alias("features"),
-                       F.array(*[F.lit(n) for n in names]).alias("feature_names"), *keep))
+               .select(id_col, F.concat(F.array(*nums), *indicators).alias("features"),
+                       F.lit(names).alias("feature_names"), *keep))
     left_out = flagged.where(~F.col("_complete")).agg(F.count(F.lit(1)).alias("rows_left_out"))
     return FeatureVectors(vectors, left_out, names)

@@ -40,7 +40,7 @@ def sample_centers(points: DataFrame, k: int, seed: int) -> DataFrame:
     if k is None or k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     top = (points.select("point_id", "features", init_priority(seed).alias("_o"))
-           .orderBy("_o").limit(int(k)).collect())
+           .orderBy("_o", "features").limit(int(k)).collect())
     if len(top) < k:
         raise ValueError(f"k={k} exceeds the {len(top)} training points")
     spark = points.sparkSession
@@ -127,9 +127,9 @@ def cluster_totals(assigned: DataFrame, width: int) -> DataFrame:
     agg = assigned.groupBy("cluster").agg(
         *sums, F.sum(w).alias("count"), F.sum(w * F.col("distance")).alias("cost"),
         F.sum(F.when(F.col("via_canopy"), w).otherwise(F.lit(0))).alias("via_canopy_lines"),
-        F.sum(not_nearest).alias("not_nearest_lines"))
+        F.sum(not_nearest).alias("not_nearest_lines"), F.min("nearest_distance").alias("least_distance"))
     return agg.select("cluster", F.array(*[F.col(f"_s{i}") for i in range(width)]).alias("sum"),
-                      "count", "cost", "via_canopy_lines", "not_nearest_lines")
+                      "count", "cost", "via_canopy_lines", "not_nearest_lines", "least_distance")
 
 
 @dataclass
@@ -147,10 +147,20 @@ class PassResult:
         return float(sum(self.moved))
 
 
-def lloyd_pass(points: DataFrame, members: DataFrame | None, centers: list[list[float]], width: int) -> PassResult:
-    """One assignment-and-update pass; an empty cluster keeps its centre."""
-    lookup = canopy_lookup(points, members, centers) if members is not None else None
-    totals = {r["cluster"]: r for r in cluster_totals(assign_points(points, centers, lookup), width).collect()}
+def lloyd_pass(points: DataFrame, members: DataFrame | None, centers: list[list[float]], width: int,
+               from_points: bool = False) -> PassResult:
+    """One assignment-and-update pass; an empty cluster keeps its centre.
+
+    Canopies matter only while a centre equals a point. Unless the centres are known to be drawn
+    ``from_points``, the pass first runs without canopies, as one scan that also reports the smallest
+    distance; the lookup follows only when that distance is zero.
+    """
+    def totals_of(lookup: DataFrame | None) -> dict:
+        return {r["cluster"]: r for r in cluster_totals(assign_points(points, centers, lookup), width).collect()}
+
+    totals = None if members is not None and from_points else totals_of(None)
+    if members is not None and (totals is None or any(r["least_distance"] == 0 for r in totals.values())):
+        totals = totals_of(canopy_lookup(points, members, centers))
     new, counts, moved = [], [], []
     cost = via = nn = 0
     for j, old in enumerate(centers):
@@ -218,7 +228,7 @@ def fit(points: DataFrame, canopies: Canopies | None, start: list[list[float]],
     while done < max_iterations and movement >= epsilon:
         if stop_after is not None and done >= stop_after:
             break
-        res = lloyd_pass(points, members, centers, width)
+        res = lloyd_pass(points, members, centers, width, from_points=done == 0)
         done += 1
         centers, sizes, movement = res.new, res.counts, res.movement
         history.append({"pass": done, "movement": movement, "cost": res.cost,

@@ -7,9 +7,9 @@ projection with no shuffle and no broadcast join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import nearest
@@ -21,6 +21,7 @@ class StoredModel:
     model_id: str
     dataset: str
     centers: list[list[float]]
+    clusters: list[int] = field(default_factory=list)
 
     @property
     def width(self) -> int:
@@ -28,20 +29,18 @@ class StoredModel:
 
     @property
     def width_ok(self) -> bool:
-        return FEATURE_WIDTHS.get(self.dataset) == self.width
+        return {FEATURE_WIDTHS.get(self.dataset)} == {len(c) for c in self.centers}
 
 
 def load_models(model_centers: DataFrame) -> dict[str, StoredModel]:
-    """Every model, centres ordered by cluster; raises when one model's widths differ."""
+    """Every model, centres ordered by cluster. Centres of different widths make ``width_ok`` false."""
     rows = (model_centers.select("model_id", "dataset", "cluster", "center")
             .dropDuplicates(["model_id", "cluster"]).orderBy("model_id", "cluster").collect())
     models: dict[str, StoredModel] = {}
     for r in rows:
         m = models.setdefault(r["model_id"], StoredModel(r["model_id"], r["dataset"], []))
         m.centers.append([float(v) for v in r["center"]])
-    for m in models.values():
-        if len({len(c) for c in m.centers}) != 1:
-            raise ValueError(f"model {m.model_id} has centres of different widths")
+        m.clusters.append(r["cluster"])
     return models
 
 
@@ -56,11 +55,18 @@ def load_model(model_centers: DataFrame, model_id: str) -> StoredModel:
     return m
 
 
-def score(df: DataFrame, centers: list[list[float]], keep: list[str]) -> DataFrame:
+def stored_number(position: Column, clusters: list[int] | None) -> Column:
+    """The cluster number of a centre's position; a model's numbering may have gaps."""
+    if not clusters or clusters == list(range(len(clusters))):
+        return position.cast("int")
+    return F.get(F.array(*[F.lit(c) for c in clusters]), position).cast("int")
+
+
+def score(df: DataFrame, centers: list[list[float]], keep: list[str], clusters: list[int] | None = None) -> DataFrame:
     """``keep`` columns plus the nearest ``cluster`` and its ``distance``; ties to the lowest."""
     near = nearest("features", centers)
     return df.select(*keep, near.alias("_n")).select(
-        *keep, F.col("_n.cluster").cast("int").alias("cluster"), F.col("_n.distance").alias("distance"))
+        *keep, stored_number(F.col("_n.cluster"), clusters).alias("cluster"), F.col("_n.distance").alias("distance"))
 
 
 def score_all(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> DataFrame:
@@ -74,8 +80,10 @@ def score_all(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> D
         by_feed.setdefault(m.dataset, []).append(m)
     scores = None
     for feed_name, ms in by_feed.items():
-        arr = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"),
-                                 nearest("features", m.centers).alias("n")) for m in ms])
+        near = [nearest("features", m.centers) for m in ms]
+        arr = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.struct(
+            stored_number(n["cluster"], m.clusters).alias("cluster"), n["distance"].alias("distance")).alias("n"))
+                        for m, n in zip(ms, near)])
         on = F.col("dataset") == feed_name
         scores = F.when(on, arr) if scores is None else scores.when(on, arr)
     return (lines.where(F.col("dataset").isin(*by_feed)).select(*keep, F.explode(scores).alias("_s"))
@@ -83,6 +91,6 @@ def score_all(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> D
                     F.col("_s.n.distance").alias("distance")))
 
 
-def nearest_cols(centers: list[list[float]]) -> F.Column:
+def nearest_cols(model: StoredModel) -> Column:
     """The nearest centre's cluster number as an int column."""
-    return nearest("features", centers)["cluster"].cast("int")
+    return stored_number(nearest("features", model.centers)["cluster"], model.clusters)

@@ -28,14 +28,14 @@ def nearest_center(spark: SparkSession, tables_dir: str, model_id: str = "core_k
     """Nearest centre of a stored model for each training point of its feed."""
     m = M.load_model(_centers(spark, tables_dir), model_id)
     f = feed(spark, tables_dir, m.dataset)
-    return M.score(f.points, m.centers, ["point_id"])
+    return M.score(f.points, m.centers, ["point_id"], m.clusters)
 
 
 def predict_clusters(spark: SparkSession, tables_dir: str, model_id: str = "core_k6_2025_12") -> DataFrame:
     """Label every valid line of the model's feed, re-deliveries included."""
     m = M.load_model(_centers(spark, tables_dir), model_id)
     lines = _lines(spark, tables_dir).where(F.col("dataset") == m.dataset)
-    return M.score(L.valid_features(lines), m.centers, ["line_id"])
+    return M.score(L.valid_features(lines), m.centers, ["line_id"], m.clusters)
 
 
 def _usable_models(spark: SparkSession, tables_dir: str) -> list[M.StoredModel]:
@@ -52,10 +52,15 @@ def _scored_training_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum of squared nearest-centre distances of each model over its feed's lines."""
+    """Sum of squared nearest-centre distances of each model over its feed's lines; 0 for a feed without lines."""
     s = _scored_training_lines(spark, tables_dir)
-    return (s.groupBy("model_id", "dataset")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("distance") * F.col("distance")).alias("cost"))
+    every = spark.createDataFrame([(m.model_id, m.dataset) for m in _usable_models(spark, tables_dir)],
+                                  "model_id string, dataset string")
+    found = s.groupBy("model_id").agg(F.count(F.lit(1)).alias("lines"),
+                                      F.sum(F.col("distance") * F.col("distance")).alias("cost"))
+    return (every.join(found, "model_id", "left")
+            .select("model_id", "dataset", F.coalesce("lines", F.lit(0)).alias("lines"),
+                    F.coalesce("cost", F.lit(0.0)).alias("cost"))
             .withColumn("mean_squared", F.when(F.col("lines") > 0, F.col("cost") / F.col("lines"))))
 
 
@@ -64,7 +69,7 @@ def cluster_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _usable_models(spark, tables_dir)
     s = _scored_training_lines(spark, tables_dir)
     counts = s.groupBy("model_id", "cluster").agg(F.count(F.lit(1)).alias("lines"))
-    every = spark.createDataFrame([(m.model_id, j) for m in models for j in range(len(m.centers))],
+    every = spark.createDataFrame([(m.model_id, j) for m in models for j in m.clusters],
                                   "model_id string, cluster int")
     totals = training_lines_table(spark, tables_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("total"))
     feeds = spark.createDataFrame([(m.model_id, m.dataset) for m in models], "model_id string, dataset string")
@@ -101,7 +106,7 @@ def compare_models(spark: SparkSession, tables_dir: str, model_a: str = "core_k6
     if a.dataset != b.dataset or a.width != b.width:
         raise ValueError(f"{model_a} and {model_b} do not score the same feed")
     lines = training_lines_table(spark, tables_dir).where(F.col("dataset") == a.dataset)
-    na, nb = M.nearest_cols(a.centers), M.nearest_cols(b.centers)
+    na, nb = M.nearest_cols(a), M.nearest_cols(b)
     pairs = lines.select(na.alias("cluster_a"), nb.alias("cluster_b"))
     counts = pairs.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("cluster_a")
@@ -109,7 +114,7 @@ def compare_models(spark: SparkSession, tables_dir: str, model_a: str = "core_k6
 
 
 def _centre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _centers(spark, tables_dir).dropDuplicates(["model_id", "cluster"])
+    c = _centers(spark, tables_dir)
     widths = c.groupBy("model_id").agg(F.min(F.size("center")).alias("lo"), F.max(F.size("center")).alias("hi"))
     bad = widths.where(F.col("lo") != F.col("hi")).select("model_id").collect()
     if bad:
@@ -161,7 +166,7 @@ def point_center_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbering, width, finiteness and duplicate-centre checks per stored model."""
-    c = _centers(spark, tables_dir).dropDuplicates(["model_id", "cluster"])
+    c = _centers(spark, tables_dir)
     widths = F.create_map(*[x for d, w in L.FEATURE_WIDTHS.items() for x in (F.lit(d), F.lit(w))])
     finite_row = ~F.exists("center", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
     per_model = c.groupBy("model_id").agg(
@@ -192,6 +197,6 @@ def daily_cluster_share(spark: SparkSession, tables_dir: str, model_id: str = "c
     m = M.load_model(_centers(spark, tables_dir), model_id)
     lines = training_lines_table(spark, tables_dir).where(F.col("dataset") == m.dataset)
     day = F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int"))
-    scored = lines.select(day.alias("day"), M.nearest_cols(m.centers).alias("cluster"))
+    scored = lines.select(day.alias("day"), M.nearest_cols(m).alias("cluster"))
     counts = scored.groupBy("day", "cluster").agg(F.count(F.lit(1)).alias("lines"))
     return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("day")))

@@ -22,14 +22,15 @@ FEATURE_WIDTHS = {"profile_core": 8, "profile_keyed": 6, "usage_wide": 32}
 REASONS = ("unknown_feed", "empty", "bad_key", "width", "bad_field", "non_finite")
 
 # Characters at or below U+0020 are trimmed from both ends of a field.
-_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_BLANK = r"^[\x00-\x20]*$"
+# Patterns end in \z, since $ would also match before a final line terminator.
+_EDGE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_BLANK = r"^[\x00-\x20]*\z"
 # An ASCII decimal number: sign, digits with an optional fraction or a fraction
 # alone, optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Non-finite spellings that are well formed but rejected as non-finite.
 _SPECIAL = ("NaN", "Infinity", "+Infinity", "-Infinity")
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trim_edges(c: Column) -> Column:
@@ -37,7 +38,7 @@ def trim_edges(c: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    stripped = F.regexp_replace(line, r"\t+$", "")
+    stripped = F.regexp_replace(line, r"\t+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, "\t", -1))
 
 
@@ -81,7 +82,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     return (staged.withColumn("reason", reason)
             .withColumn("customer_ref", F.when(valid, F.col("_k")))
-            .withColumn("features", F.when(valid, F.transform("_v", lambda t: t.cast("double"))))
+            .withColumn("features", F.when(valid, F.transform("_v", lambda t: t.try_cast("double"))))
             .drop("_t", "_w", "_v", "_k"))
 
 

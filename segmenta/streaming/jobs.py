@@ -17,7 +17,7 @@ shuffle and lives in the checkpointed state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -150,6 +150,11 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return read_sink(spark, path, LINE_SCHEMA, batched=True).drop("batch_id")
 
 
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
 def cluster_counts(spark: SparkSession, deliveries_path: str, models: list[M.StoredModel], out: str,
                    checkpoint: str) -> None:
     """Lines per (model, export hour, cluster) over first deliveries.
@@ -161,7 +166,7 @@ def cluster_counts(spark: SparkSession, deliveries_path: str, models: list[M.Sto
     stream = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(deliveries_path)
     valid = L.parse_lines(stream).where(F.col("reason").isNull())
     scored = M.score_all(valid, models, ["line_id", "exported_at"])
-    counts = (scored.groupBy("model_id", F.date_trunc("hour", "exported_at").alias("window_start"), "cluster")
+    counts = (scored.groupBy("model_id", utc_hour(F.col("exported_at")).alias("window_start"), "cluster")
               .agg(F.count(F.lit(1)).alias("lines")))
     run(counts.writeStream.outputMode("complete").foreachBatch(batch_writer(out)), checkpoint)
 
@@ -172,10 +177,12 @@ def new_points(spark: SparkSession, lines_path: str, out: str, checkpoint: str,
 
     A streaming aggregate per (feed, vector) keeps the first line and the largest
     line id; it is combined map-side, so a vector carried by a large share of the lines
-    costs one row per task. Re-deliveries repeat an earlier line's vector, so they
-    never emit. Vectors are compared as numbers (``-0`` equals ``0``).
+    costs one row per task. It reads the first deliveries, kept in ``<out>_deliveries``, because
+    a re-delivered line may carry other text. Vectors are compared as numbers (``-0`` equals ``0``).
     """
-    stream = line_stream(spark, lines_path, max_files_per_trigger)
+    first_deliveries(spark, lines_path, f"{out}_deliveries", f"{checkpoint}_deliveries",
+                     max_files_per_trigger=max_files_per_trigger)
+    stream = spark.readStream.schema(f"{LINE_SCHEMA}, batch_id bigint").parquet(f"{out}_deliveries")
     valid = (L.valid_features(stream, extra=("exported_at",))
              .withColumn("features", zero_normalised("features")))
     # Streaming state keys on an exact text form of the vector: Spark's double-to-text
