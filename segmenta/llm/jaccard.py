@@ -160,8 +160,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
               .where("known > 0 or known = -1 and several")
               .groupBy("class_a").agg(F.sum(F.abs("known")).alias("shared")))
     spare = F.floor(F.col("n") * (100 - percent) / 100)
-    possible = (classes.join(shared, "class_a", "left")
-                .where(F.coalesce("shared", F.lit(0)) >= F.col("n_low") - spare).select("doc_id", "n"))
+    possible = stored(classes.join(shared, "class_a", "left")
+                      .where(F.coalesce("shared", F.lit(0)) >= F.col("n_low") - spare).select("doc_id", "n"), "possible")
     fragments = stored(texts.join(possible.select("doc_id").hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"])
                        .mapInArrow(_fragments(size), "doc_id long, part int, codes array<long>"), "fragments")
 
