@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.llm.tables import components, stored
@@ -128,13 +128,12 @@ def _fragments(size: int):
     return rows
 
 
-def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, n_a, b, n_b`` that reach the threshold: partial overlaps per fragment, summed."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Add ``both``, the overlap of each pair ``a, n_a, b, n_b``: partial overlaps per fragment, summed."""
     side = {x: fragments.select(F.col("doc_id").alias(x), "part", F.col("codes").alias(f"codes_{x}")) for x in "ab"}
     return (pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
             .join(side["a"], ["a", "part"]).join(side["b"], ["b", "part"])
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("codes_a", "codes_b"))).alias("both"))
-            .where(F.col("both") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent).select("a", "b"))
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("codes_a", "codes_b"))).alias("both")))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,8 +173,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .join(possible, "doc_id").where(F.col("place") <= spare + 1 - (F.col("n") - F.col("m")))
         .select("code", "doc_id", "n", "m"), "prefixes")
 
-    def can_link(m: str, n_a: str, n_b: str):
-        return F.col(m) * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
+    def can_link(overlap: str | Column, n_a: str, n_b: str) -> Column:
+        overlap = F.col(overlap) if isinstance(overlap, str) else overlap
+        return overlap * (100 + percent) >= (F.col(n_a) + F.col(n_b)) * percent
 
     hubs = prefixes.groupBy("code").agg(F.min(F.struct((F.col("n") - F.col("m")).alias("alone"), "doc_id", "n", "m"))
                                         .alias("hub"), F.min("n").alias("least_n"))
@@ -183,23 +183,29 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     pairs = (by_hub.where("doc_id != hub.doc_id")
              .select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("hub.doc_id").alias("b"),
                      F.col("hub.n").alias("n_b"), F.least("m", "hub.m").alias("m")))
-    links = stored(_linked(pairs.where(can_link("m", "n_a", "n_b")).drop("m").distinct(), fragments, percent), "hub-links")
+    tested = stored(_overlaps(pairs.where(can_link("m", "n_a", "n_b")).drop("m").distinct(), fragments), "overlaps")
+    links = tested.where(can_link("both", "n_a", "n_b")).select("a", "b")
 
+    # Two documents share at most the smaller overlap with their hub, plus the fewer of the
+    # shared shingles that either has outside it.
     found = components(links)
+    with_hub = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("both").alias("in_hub"))
     member = (by_hub.where(can_link("m", "n", "least_n")).join(found, F.col("doc_id") == F.col("node"), "left")
               .select("code", "doc_id", "n", "m", F.coalesce("component", "doc_id").alias("component"),
-                      F.col("hub.doc_id").alias("hub")))
+                      F.col("hub.doc_id").alias("hub"))
+              .join(with_hub, ["doc_id", "hub"], "left"))
     hub_component = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     apart = (member.join(hub_component, "hub", "left")
              .where(F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "hub_component"))
-    other = member.select("code", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "m", "component")))
-    rest = (apart.join(other, "code").where("component != component_b").where(can_link("m", "n", "n_b"))
-            .where(can_link("m_b", "n", "n_b"))
+    other = member.select("code", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "m", "component", "in_hub")))
+    most = F.least("in_hub", "in_hub_b") + F.least(F.col("m") - F.col("in_hub"), F.col("m_b") - F.col("in_hub_b"))
+    most = F.when(F.col("in_hub").isNotNull() & F.col("in_hub_b").isNotNull(), most).otherwise(F.least("m", "m_b"))
+    rest = (apart.join(other, "code").where("component != component_b").where(can_link(most, "n", "n_b"))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"),
                     F.when(F.col("doc_id") < F.col("doc_id_b"), F.col("n")).otherwise(F.col("n_b")).alias("n_a"),
                     F.when(F.col("doc_id") < F.col("doc_id_b"), F.col("n_b")).otherwise(F.col("n")).alias("n_b"))
             .distinct())
-    links = links.unionByName(_linked(rest, fragments, percent))
+    links = links.unionByName(_overlaps(rest, fragments).where(can_link("both", "n_a", "n_b")).select("a", "b"))
 
     smallest = classes.select("class_a", "class_b", F.col("doc_id").alias("node")).join(components(links), "node", "left")
     return (sizes.join(smallest, ["class_a", "class_b"], "left")
