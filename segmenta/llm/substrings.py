@@ -6,7 +6,7 @@ window length, built top-down in two levels so that most suffixes never leave th
 1. *Short prefixes.* Of every window, the run of ``PREFIX`` words with the smallest hash is
    sampled. A prefix that occurs in one document only has a single leaf below it, so
    nothing there can repeat. That settles most of the corpus from a fifth of its suffixes.
-2. *Deep nodes.* Only suffixes near a branching prefix go on to the full window length. They
+2. *Deep nodes.* Only windows whose sampled prefix branches go on to their full length. They
    are dealt out by path (prefix, then whole window), which splits a frequent prefix at the
    next level, and each deep node learns the smallest document below it.
 
@@ -114,13 +114,14 @@ def _suffix_rows(window: int, prefix: int):
                 whole = window_starts(words, window)
                 here = slice(*np.searchsorted(mark_row, [words.first_row, words.end_row]))
                 at = np.searchsorted(words.row, mark_row[here]) + mark[here]
-                near = np.zeros(len(words.row) + 1, np.int64)
-                np.add.at(near, np.maximum(at - (window - prefix), 0), 1)
-                np.add.at(near, at + 1, -1)
-                start = np.flatnonzero(whole & (np.cumsum(near)[:len(whole)] > 0))
+                codes = sequence_codes(words, prefix)[0]
+                branching = np.full(len(codes), np.iinfo(np.uint64).max)
+                branching[at] = codes[at]
+                width = window - prefix + 1
+                start = np.flatnonzero(whole & (sliding(np.minimum, branching, width) == sliding(np.minimum, codes, width)))
                 if len(start):
                     row = words.row[start]
-                    found.append((sequence_codes(words, prefix)[0][start], sequence_codes(words, window)[0][start],
+                    found.append((codes[start], sequence_codes(words, window)[0][start],
                                   ids[row], places(words, start), row))
             top, deep, doc, place, row = (np.concatenate(x) for x in zip(*found))
             if not len(deep):
