@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.labelled import fit_logistic, labelled_texts
+from segmenta.llm.tables import stored
 from segmenta.llm.words import pieces, text_bytes
 
 GRAM = 5
@@ -91,35 +92,48 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = 400
     """Learn from at most ``per_label`` documents of each label (0 or 1) in ``labels: doc_id, label``.
 
     Grams whose share of documents differs between the labels by less than ``least_z``
-    standard errors are left out. With one label only, every score is that label.
+    standard errors are left out; they are counted by the tasks, so only telling grams reach the
+    driver. With one label only, every score is that label.
     """
-    def featurise(batches):
+    sample = stored(labelled_texts(documents, labels, per_label), "toxicity-sample")
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if set(size) != {0, 1}:
+        return ToxicityModel(np.zeros(1 << TABLE_BITS), 0.0, float(min(size)) if size else 0.0)
+
+    def counts(batches):
+        found = np.zeros((2, 1 << TABLE_BITS), np.int64)
+        for batch in batches:
+            label = batch.column("label").to_numpy()
+            for row, slot in found_grams(batch.column("text")):
+                for y in (0, 1):
+                    found[y] += np.bincount(slot[label[row] == y], minlength=1 << TABLE_BITS)
+        slot = np.flatnonzero(found.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(slot), *(pa.array(n[slot]) for n in found)], ["slot", "with_0", "with_1"])
+
+    share = (F.col("with_0") + F.col("with_1") + 1) / (size[0] + size[1] + 2)
+    error = F.sqrt(share * (1 - share) * (1 / size[0] + 1 / size[1]))
+    telling = (sample.mapInArrow(counts, "slot long, with_0 long, with_1 long")
+               .groupBy("slot").agg(F.sum("with_0").alias("with_0"), F.sum("with_1").alias("with_1"))
+               .where(F.abs(F.col("with_1") / size[1] - F.col("with_0") / size[0]) >= least_z * error)
+               .toArrow().sort_by("slot"))
+    slots, with_0, with_1 = (telling[c].to_numpy() for c in ("slot", "with_0", "with_1"))
+    ratio = np.log((with_1 + 1) / (size[1] + 2)) - np.log((with_0 + 1) / (size[0] + 2))
+
+    def held(batches):
+        wanted = np.zeros(1 << TABLE_BITS, bool)
+        wanted[slots] = True
         for batch in batches:
-            texts, label = batch.column("text"), batch.column("label")
-            slots = [np.zeros(0, np.int32)] * len(texts)
-            for row, slot in found_grams(texts):
-                cut = np.flatnonzero(np.diff(row)) + 1
-                for r, s in zip(row[np.r_[0, cut]] if len(row) else (), np.split(slot.astype(np.int32), cut)):
-                    slots[r] = s
-            yield pa.RecordBatch.from_arrays([label.cast(pa.int32()), pa.array(slots, pa.list_(pa.int32()))],
-                                             ["label", "slots"])
-
-    sample = labelled_texts(documents, labels, per_label).mapInArrow(featurise, "label int, slots array<int>").toArrow()
-    y = sample.column("label").to_numpy()
-    if len(set(y)) < 2:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS), 0.0, float(y[0]) if len(y) else 0.0)
-    slots = sample.column("slots").combine_chunks()
-    rows, slots = np.repeat(np.arange(len(y)), np.diff(slots.offsets.to_numpy())), slots.flatten().to_numpy()
-    n1, n0 = (y == 1).sum(), (y == 0).sum()
-    with_1 = np.bincount(slots[y[rows] == 1], minlength=1 << TABLE_BITS)
-    with_0 = np.bincount(slots[y[rows] == 0], minlength=1 << TABLE_BITS)
-    share = (with_1 + with_0 + 1) / (n1 + n0 + 2)
-    z = np.abs(with_1 / n1 - with_0 / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    ratio = np.where((z >= least_z) & (with_1 + with_0 > 0),
-                     np.log((with_1 + 1) / (n1 + 2)) - np.log((with_0 + 1) / (n0 + 2)), 0.0)
-    used = ratio[slots] != 0
-    kept, columns = np.unique(slots[used], return_inverse=True)
-    learned, intercept = fit_logistic(rows[used], columns, ratio[slots[used]], y, len(kept), penalty)
+            own = [np.zeros(0, np.int64)] * len(batch)
+            for row, slot in found_grams(batch.column("text"), wanted):
+                for r in np.unique(row):
+                    own[r] = np.searchsorted(slots, slot[row == r])
+            yield pa.RecordBatch.from_arrays([batch.column("label").cast(pa.int32()), pa.array(own, pa.list_(pa.int64()))],
+                                             ["label", "grams"])
+
+    texts = sample.mapInArrow(held, "label int, grams array<long>").toArrow()
+    grams = texts["grams"].combine_chunks()
+    rows, columns = np.repeat(np.arange(len(texts)), grams.value_lengths().to_numpy()), grams.flatten().to_numpy()
+    learned, intercept = fit_logistic(rows, columns, ratio[columns], texts["label"].to_numpy(), len(slots), penalty)
     weights = np.zeros(1 << TABLE_BITS)
-    weights[kept] = learned * ratio[kept]
+    weights[slots] = learned * ratio
     return ToxicityModel(weights, intercept)
