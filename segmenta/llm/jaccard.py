@@ -129,11 +129,13 @@ def _fragments(size: int):
 
 
 def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Add ``both``, the overlap of each pair ``a, n_a, b, n_b``: partial overlaps per fragment, summed."""
+    """Add to each pair ``a, n_a, b, n_b`` its partial overlaps per fragment (``parts``) and their sum (``both``)."""
+    parts = [F.sum(F.when(F.col("part") == i, F.col("overlap")).otherwise(0)) for i in range(FRAGMENTS)]
     side = {x: fragments.select(F.col("doc_id").alias(x), "part", F.col("codes").alias(f"codes_{x}")) for x in "ab"}
     return (pairs.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
             .join(side["a"], ["a", "part"]).join(side["b"], ["b", "part"])
-            .groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("codes_a", "codes_b"))).alias("both")))
+            .select("a", "b", "n_a", "n_b", "part", F.size(F.array_intersect("codes_a", "codes_b")).alias("overlap"))
+            .groupBy("a", "b", "n_a", "n_b").agg(F.sum("overlap").alias("both"), F.array(*parts).alias("parts")))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -186,10 +188,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     tested = stored(_overlaps(pairs.where(can_link("m", "n_a", "n_b")).drop("m").distinct(), fragments), "overlaps")
     links = tested.where(can_link("both", "n_a", "n_b")).select("a", "b")
 
-    # Two documents share at most the smaller overlap with their hub, plus the fewer of the
-    # shared shingles that either has outside it.
+    # Of their hub, two documents share at most the smaller partial overlap in each fragment;
+    # outside it, at most the fewer of the shared shingles that either has there.
     found = components(links)
-    with_hub = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("both").alias("in_hub"))
+    with_hub = tested.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), F.col("both").alias("in_hub"), "parts")
     member = (by_hub.where(can_link("m", "n", "least_n")).join(found, F.col("doc_id") == F.col("node"), "left")
               .select("code", "doc_id", "n", "m", F.coalesce("component", "doc_id").alias("component"),
                       F.col("hub.doc_id").alias("hub"))
@@ -197,8 +199,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     hub_component = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     apart = (member.join(hub_component, "hub", "left")
              .where(F.col("component") != F.coalesce("hub_component", "hub")).drop("hub", "hub_component"))
-    other = member.select("code", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "m", "component", "in_hub")))
-    most = F.least("in_hub", "in_hub_b") + F.least(F.col("m") - F.col("in_hub"), F.col("m_b") - F.col("in_hub_b"))
+    other = member.select("code", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "m", "component", "in_hub", "parts")))
+    most = sum(F.least(F.get("parts", F.lit(i)), F.get("parts_b", F.lit(i))) for i in range(FRAGMENTS)) + F.least(F.col("m") - F.col("in_hub"), F.col("m_b") - F.col("in_hub_b"))
     most = F.when(F.col("in_hub").isNotNull() & F.col("in_hub_b").isNotNull(), most).otherwise(F.least("m", "m_b"))
     rest = (apart.join(other, "code").where("component != component_b").where(can_link(most, "n", "n_b"))
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"),
