@@ -186,6 +186,19 @@ class Model:
     history: list[dict] = field(default_factory=list)
     seeds: list[int] = field(default_factory=list)
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add to rows with ``features`` the nearest centre's ``cluster`` and ``distance``; ties to the lowest."""
+        near = nearest("features", self.centers, unroll=False)
+        return (rows.withColumn("_near", near).withColumn("cluster", F.col("_near.cluster").cast("int"))
+                .withColumn("distance", F.col("_near.distance")).drop("_near"))
+
+    def cost(self, rows: DataFrame) -> DataFrame:
+        """``cluster, lines, cost`` of every cluster: its rows and the sum of their squared distances."""
+        found = self.predict(rows).groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(F.col("distance") * F.col("distance")).alias("cost"))
+        every = rows.sparkSession.range(len(self.centers)).select(F.col("id").cast("int").alias("cluster"))
+        return every.join(F.broadcast(found), "cluster", "left").fillna({"lines": 0, "cost": 0.0})
+
     def centers_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(j, c, self.sizes[j], self.iterations) for j, c in enumerate(self.centers)]
         return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint, iterations int")

@@ -109,7 +109,8 @@ def sample_pair_distances(points: DataFrame, n: int, pairs: int, seed: int) -> D
         return points.sparkSession.createDataFrame([], "distance double")
     spark = points.sparkSession
     i = F.floor(F.rand(seed) * n).cast("bigint")
-    j0 = F.floor(F.rand(seed + 1) * (n - 1)).cast("bigint")
+    # rand adds the partition number to its seed, so nearby seeds would repeat each other's draws.
+    j0 = F.floor(F.rand(seed + (1 << 32)) * (n - 1)).cast("bigint")
     draws = spark.range(int(pairs)).select(i.alias("i"), j0.alias("j0"))
     draws = draws.select("i", F.when(F.col("j0") >= F.col("i"), F.col("j0") + 1).otherwise(F.col("j0")).alias("j"))
     draws = reliable(draws)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import zero_normalised
-from segmenta.operators import canopy as C
 from segmenta.operators import features as FE
-from segmenta.operators import kmeans as K
 from segmenta.operators import models as M
-from segmenta.operators.points import persist_points
-from segmenta.session import read_table, reliable, scratch_path
+from segmenta.plans.training import train_vectors
+from segmenta.session import read_table, scratch_path
 from segmenta.sources import catalog as CAT
 
 DEFAULT_CATALOG = "customer_attrs_v1"
@@ -152,26 +150,11 @@ def channel_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segmentation(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()):
-    """Train canopy k-means on the customer vectors; returns (feature vectors, vectors, model).
-
-    Customers can repeat, so the smallest customer id of a vector may belong to other vectors too.
-    It still orders and shards the points, with ties broken by the vector, but each distinct vector
-    has a key of its own for memberships and joins.
-    """
+    """Train canopy k-means on the customer vectors; returns (feature vectors, vectors, model)."""
     fv = _vectors(spark, tables_dir, keep)
     p = SEGMENT_PARAMS
-    K.check_training(p["k"], p["t1"], p["t2"])
     vectors = fv.vectors.withColumn("features", zero_normalised("features"))
-    named = vectors.groupBy("features").agg(F.min("customer_id").alias("point_id"), F.count(F.lit(1)).alias("weight"))
-    tie = F.row_number().over(Window.partitionBy("point_id").orderBy("features"))
-    named = reliable(named.withColumn("priority", F.concat(C.priority(p["seed"]), F.format_string("-%010d", tie)))
-                     .withColumn("point_key", F.monotonically_increasing_id()))
-    points = persist_points(named.select(F.col("point_key").alias("point_id"), F.col("point_id").alias("customer_id"),
-                                         "features", "weight", "priority"))
-    width = len(fv.names)
-    cans = C.merge_canopies(points, p["t1"], p["t2"], width, p["n_shards"], shard_by="customer_id")
-    start = K.centers_list(K.sample_centers(named, p["k"], p["seed"]))
-    model = K.fit(points, cans, start, width, p["max_iterations"], p["epsilon"])
+    model = train_vectors(vectors.select(F.col("customer_id").alias("id"), "features"), **p)
     return fv, vectors, model
 
 

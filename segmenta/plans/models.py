@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import cosine, distance_to, euclidean
 from segmenta.operators import models as M
-from segmenta.plans.training import feed, training_lines_table
-from segmenta.session import read_table
+from segmenta.plans.training import DEFAULTS, all_points, feed, train, training_lines_table
+from segmenta.session import read_table, scratch_path
 from segmenta.sources import lines as L
 
 # Stored model that scores each feed by default.
@@ -200,3 +200,47 @@ def daily_cluster_share(spark: SparkSession, tables_dir: str, model_id: str = "c
     scored = lines.select(day.alias("day"), M.nearest_cols(m).alias("cluster"))
     counts = scored.groupBy("day", "cluster").agg(F.count(F.lit(1)).alias("lines"))
     return counts.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("day")))
+
+
+def typical_profiles(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` real profiles nearest to each centre of every stored model, to illustrate its segments."""
+    scored = M.score_all(all_points(spark, tables_dir), _usable_models(spark, tables_dir),
+                         ["point_id", "features", "weight"])
+    near = Window.partitionBy("model_id", "cluster").orderBy("distance", "point_id")
+    return (scored.withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= n)
+            .select("model_id", "cluster", "rank", "point_id", "features", F.col("weight").alias("lines"), "distance"))
+
+
+def segment_moves(spark: SparkSession, tables_dir: str, model_id: str = "keyed_k4_2025_12") -> DataFrame:
+    """How customers move between segments from each of their exported lines to the next."""
+    m = M.load_model(_centers(spark, tables_dir), model_id)
+    lines = L.parse_lines(L.kept_lines(_lines(spark, tables_dir)).where(F.col("dataset") == m.dataset))
+    scored = M.score(lines.where(F.col("reason").isNull()), m.centers, ["customer_ref", "exported_at", "line_id"],
+                     m.clusters)
+    in_time = Window.partitionBy("customer_ref").orderBy("exported_at", "line_id")
+    steps = (scored.withColumn("from_cluster", F.lag("cluster").over(in_time)).where("from_cluster is not null")
+             .groupBy("from_cluster", F.col("cluster").alias("to_cluster"), "customer_ref").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("from_cluster", "to_cluster").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("customers")))
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_cluster")))
+
+
+def export_model(spark: SparkSession, tables_dir: str, output_dir: str, model_id: str = "core_k6_trained",
+                 earlier: DataFrame | None = None, **params) -> DataFrame:
+    """Train on a feed and write ``<output_dir>/model_centers.parquet``, which the stored-model jobs read.
+
+    The table also takes over the models of ``earlier``, except one of the same ``model_id``. It is
+    written to a new folder, so a failed training leaves the earlier table as it was.
+    """
+    args = {**DEFAULTS, **params}
+    model = train(spark, tables_dir, **args)
+    rows = (model.centers_frame(spark).select(F.lit(model_id).alias("model_id"), F.lit(args["dataset"]).alias("dataset"),
+                                              "cluster", "center", F.current_timestamp().alias("trained_at")))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.where(F.col("model_id") != model_id).select(rows.columns))
+    rows.coalesce(1).write.parquet(f"{output_dir.rstrip('/')}/model_centers.parquet")
+    return _centers(spark, output_dir)
+
+
+def model_center_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the default model and store it for the stored-model jobs."""
+    return export_model(spark, tables_dir, scratch_path(spark, "models"))

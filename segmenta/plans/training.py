@@ -12,10 +12,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import euclidean, nearest
+from segmenta.functions.vectors import euclidean, nearest, zero_normalised
 from segmenta.operators import canopy as C
 from segmenta.operators import kmeans as K
 from segmenta.operators import points as P
@@ -43,6 +43,20 @@ _CANOPIES: dict[tuple, C.Canopies] = {}
 _LINES: dict[tuple, DataFrame] = {}
 # Builds of shared tables run one at a time, so concurrent trainings reuse them.
 _BUILD = threading.RLock()
+
+
+def _source(spark: SparkSession, tables_dir: str) -> tuple:
+    """Cache key of the export lines as they are now; what was built from earlier files is let go."""
+    state = read_table(spark, tables_dir, "vector_lines").agg(
+        F.count(F.lit(1)), F.max("_metadata.file_modification_time")).first()
+    source = (spark.sparkContext.applicationId, tables_dir, *state)
+    with _BUILD:
+        for cache in (_LINES, _FEEDS, _CANOPIES):
+            for key in [k for k in cache if k[:2] == source[:2] and k[:4] != source]:
+                del cache[key]
+    return source
+
+
 # Trainings submitted at once by jobs that train several independent models.
 PARALLEL_TRAININGS = 4
 
@@ -70,7 +84,7 @@ def training_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregate the training lines several times read this table instead of parsing
     the text again.
     """
-    key = (id(spark), tables_dir)
+    key = _source(spark, tables_dir)
     with _BUILD:
         if key not in _LINES:
             lines = read_table(spark, tables_dir, "vector_lines")
@@ -80,7 +94,7 @@ def training_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Persisted training points of every feed (``dataset, point_id, features, weight``)."""
-    key = (id(spark), tables_dir, "*")
+    key = (*_source(spark, tables_dir), "*")
     with _BUILD:
         if key not in _FEEDS:
             lines = training_lines_table(spark, tables_dir).select("line_id", "dataset", "features")
@@ -91,7 +105,7 @@ def all_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, tables_dir: str, dataset: str) -> Feed:
     """One feed's training points, built once per session and folder."""
-    key = (id(spark), tables_dir, dataset)
+    key = (*_source(spark, tables_dir), dataset)
     with _BUILD:
         if key not in _FEEDS:
             if dataset not in L.FEATURE_WIDTHS:
@@ -110,7 +124,7 @@ def canopies(spark: SparkSession, tables_dir: str, dataset: str, t1: float, t2:
              n_shards: int) -> C.Canopies:
     """The feed's two-level canopies, built once per parameter set."""
     C.check_radii(t1, t2)
-    key = (id(spark), tables_dir, dataset, float(t1), float(t2), int(seed), int(n_shards))
+    key = (*_source(spark, tables_dir), dataset, float(t1), float(t2), int(seed), int(n_shards))
     with _BUILD:
         if key not in _CANOPIES:
             f = feed(spark, tables_dir, dataset)
@@ -136,6 +150,27 @@ def train(spark: SparkSession, tables_dir: str, dataset: str = "profile_core", k
                  stop_after=stop_after)
 
 
+def train_vectors(vectors: DataFrame, k: int, t1: float, t2: float, max_iterations: int = 10, epsilon: float = 1e-4,
+                  seed: int = 42, n_shards: int = 8) -> K.Model:
+    """Canopy-assisted k-means on any table of ``id, features``, whatever the vectors' one width.
+
+    Equal vectors form one point, weighted by its rows and ordered by its smallest id. Ids can
+    repeat, so ties are broken by the vector and each point has a key of its own for joins.
+    """
+    K.check_training(k, t1, t2)
+    named = (vectors.select("id", zero_normalised("features").alias("features")).groupBy("features")
+             .agg(F.min("id").alias("point_id"), F.count(F.lit(1)).alias("weight")))
+    tie = F.row_number().over(Window.partitionBy("point_id").orderBy("features"))
+    named = reliable(named.withColumn("priority", F.concat(C.priority(seed), F.format_string("-%010d", tie)))
+                     .withColumn("point_key", F.monotonically_increasing_id()))
+    points = P.persist_points(named.select(F.col("point_key").alias("point_id"), F.col("point_id").alias("id"),
+                                           "features", "weight", "priority"))
+    width = P.feature_width(points)
+    start = K.centers_list(K.sample_centers(named, k, seed))
+    cans = C.merge_canopies(points, t1, t2, width, n_shards, shard_by="id")
+    return K.fit(points, cans, start, width, max_iterations, epsilon)
+
+
 # ---- canopy jobs ---------------------------------------------------------------------------------------------
 
 def canopy_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,6 +363,21 @@ def canopy_shortcut_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("point_id", "cluster", "distance", "nearest_cluster", "nearest_distance", "weight"))
 
 
+def canopy_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far canopies and clusters agree: the share of each canopy's lines that fall into one cluster."""
+    f = feed(spark, tables_dir, DEFAULTS["dataset"])
+    cans = _default_canopies(spark, tables_dir)
+    labelled = train(spark, tables_dir, **DEFAULTS).predict(f.points).select("point_id", "cluster", "weight")
+    per_cluster = (cans.members.join(labelled, "point_id").groupBy("canopy_id", "cluster")
+                   .agg(F.sum("weight").alias("lines")))
+    most = F.max(F.struct("lines", (-F.col("cluster")).alias("cluster")))
+    return (per_cluster.groupBy("canopy_id")
+            .agg(F.sum("lines").alias("member_lines"), F.count(F.lit(1)).cast("int").alias("clusters"), most.alias("main"))
+            .join(cans.centers.select("canopy_id", "center_rank"), "canopy_id")
+            .select("canopy_id", "center_rank", "member_lines", "clusters", (-F.col("main.cluster")).alias("main_cluster"),
+                    (F.col("main.lines") / F.col("member_lines")).alias("share")))
+
+
 def plain_kmeans_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same training without canopies: every point goes to its nearest centre."""
     return train(spark, tables_dir, **DEFAULTS, use_canopies=False).centers_frame(spark)

@@ -54,19 +54,19 @@ def _width_of(ds: Column) -> Column:
     return out
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, width: Column | None = None) -> DataFrame:
     """Add ``field_count``, ``reason`` (NULL when valid), ``customer_ref`` and ``features``.
 
     Works on any DataFrame with ``dataset`` and ``line`` columns, batch or stream. The
     rules are array expressions over the split fields, the same for every feed but for
-    its width and whether a customer reference leads.
+    its width and whether a customer reference leads. With ``width``, the number of fields
+    expected, ``lines`` needs no ``dataset``: every line leads with an integer id.
     """
-    ds = F.col("dataset")
-    keyed = ds.isin(*KEYED_FEEDS)
+    keyed = F.lit(True) if width is not None else F.col("dataset").isin(*KEYED_FEEDS)
     staged = (lines
               .withColumn("_t", F.transform(_fields(F.col("line")), trim_edges))
               .withColumn("field_count", F.size("_t").cast("int"))
-              .withColumn("_w", _width_of(ds))
+              .withColumn("_w", width if width is not None else _width_of(F.col("dataset")))
               .withColumn("_v", F.when(keyed, F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(1))))
                           .otherwise(F.col("_t")))
               .withColumn("_k", F.when(keyed & F.get("_t", 0).rlike(_INTEGER),
