@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import nearest
+from segmenta.functions.vectors import UNROLL_CELLS, nearest
 from segmenta.sources.lines import FEATURE_WIDTHS
 
 
@@ -79,8 +79,10 @@ def score_all(lines: DataFrame, models: list[StoredModel], keep: list[str]) -> D
     for m in models:
         by_feed.setdefault(m.dataset, []).append(m)
     scores = None
+    # All models share one generated method, so their written-out distances share one budget.
+    unroll = sum(len(m.centers) * m.width for m in models) <= UNROLL_CELLS
     for feed_name, ms in by_feed.items():
-        near = [nearest("features", m.centers) for m in ms]
+        near = [nearest("features", m.centers, unroll) for m in ms]
         arr = F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), F.struct(
             stored_number(n["cluster"], m.clusters).alias("cluster"), n["distance"].alias("distance")).alias("n"))
                         for m, n in zip(ms, near)])
