@@ -105,17 +105,50 @@ def _indicators(c: Column, values: list[str]) -> Column:
     return F.transform(listed, lambda v: F.when(c == v, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
+def distinct_rows(df: DataFrame, used: set[str]) -> DataFrame:
+    """Rows of ``df`` without repeats.
+
+    Text columns that are not ``used`` later take part in the comparison as SHA-256
+    digests, so long free text is not shuffled.
+    """
+    return df.select(*[F.sha2(F.col(f.name), 256).alias(f.name)
+                       if f.name not in used and f.dataType.simpleString() == "string" else F.col(f.name)
+                       for f in df.schema.fields]).distinct()
+
+
+def named_features(df: DataFrame, names: list[str]) -> tuple[Column, list[str], list[str]]:
+    """The vector that a model's feature names describe, and the numeric and text columns it reads.
+
+    A name is a numeric column, or a text column, ``_`` and one of its values with spaces written as
+    ``_``: 1.0 where the row has that value, else 0.0.
+    """
+    text = sorted((f.name for f in df.schema.fields if f.dataType.simpleString() == "string"), key=len, reverse=True)
+    numeric, parts, found, last = [], [], [], None
+    for name in names:
+        if name in df.columns and name not in text:
+            numeric.append(name)
+            parts.append(F.array(F.col(name).cast("double")))
+            last = None
+            continue
+        column = next((c for c in text if name.startswith(f"{c}_")), None)
+        if column is None:
+            raise ValueError(f"no column for feature {name!r}")
+        if not parts or last != column:
+            parts.append((column, []))
+        parts[-1][1].append(name[len(column) + 1:])
+        found.append(column)
+        last = column
+    vector = F.concat(*[_indicators(F.translate(F.col(p[0]), " ", "_"), p[1]) if isinstance(p, tuple) else p for p in parts])
+    return vector, numeric, found
+
+
 def feature_vectors(df: DataFrame, numeric: list[str], levels: dict[str, list[tuple[str, str]]],
                     categorical: list[str], keep: tuple[str, ...] = (), id_col: str = "customer_id") -> FeatureVectors:
     """Numeric attributes then indicators, for distinct complete rows of ``df``.
 
-    Rows repeated in full collapse to one. Text columns the vectors do not use take
-    part in that comparison as SHA-256 digests, so long free text is not shuffled.
+    Rows repeated in full collapse to one.
     """
-    used = {id_col, *numeric, *categorical, *keep}
-    digest = [F.sha2(F.col(f.name), 256).alias(f.name) if f.name not in used and f.dataType.simpleString() == "string"
-              else F.col(f.name) for f in df.schema.fields]
-    rows = df.select(*digest).distinct()
+    rows = distinct_rows(df, {id_col, *numeric, *categorical, *keep})
     nums = [F.col(n).cast("double") for n in numeric]
     complete = None
     for n in nums:

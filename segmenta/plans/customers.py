@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import zero_normalised
@@ -201,3 +204,30 @@ def customer_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
     w = Window.partitionBy("cluster", "attribute")
     return counts.withColumn("share", F.col("customers") / F.sum("customers").over(w))
+
+
+def predict_customer_segments(spark: SparkSession, tables_dir: str, model_id: str = "customers_k5_2025_12",
+                              output_dir: str | None = None) -> DataFrame:
+    """Segment of every distinct customer row under a stored customer model.
+
+    Values that the model does not know are ignored. Writes ``<output_dir>/segments``, the result, and
+    ``<output_dir>/left_out``, the number of rows left out for missing or non-finite values.
+    """
+    stored = (read_table(spark, tables_dir, "customer_models").where(F.col("model_id") == model_id)
+              .dropDuplicates(["cluster", "feature_names", "center"]).orderBy("cluster").collect())
+    if not stored:
+        raise ValueError(f"model {model_id} has no rows")
+    names = stored[0]["feature_names"]
+    if any(r["feature_names"] != names or len(r["center"]) != len(names) for r in stored):
+        raise ValueError(f"the centres of model {model_id} do not have the same features")
+    attrs = _attrs(spark, tables_dir)
+    features, numeric, text = FE.named_features(attrs, names)
+    complete = reduce(and_, (FE.finite(F.col(c)) for c in numeric), F.lit(True))
+    rows = FE.distinct_rows(attrs, {*numeric, *text}).select("customer_id", complete.alias("complete"), features.alias("features"))
+    out = (output_dir or scratch_path(spark, "customer-segments")).rstrip("/")
+    scored = M.score(rows, [r["center"] for r in stored], ["customer_id", "complete"], [r["cluster"] for r in stored])
+    left_out = Observation()
+    (scored.observe(left_out, F.count(F.when(~F.col("complete"), 1)).alias("rows_left_out"))
+     .where("complete").drop("complete").write.parquet(f"{out}/segments"))
+    spark.createDataFrame([(left_out.get["rows_left_out"],)], "rows_left_out long").coalesce(1).write.parquet(f"{out}/left_out")
+    return spark.read.parquet(f"{out}/segments")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import cosine, distance_to, euclidean
+from segmenta.functions.vectors import cosine, distance_to, euclidean, squared_distance
+from segmenta.operators import kmeans as K
 from segmenta.operators import models as M
-from segmenta.plans.training import DEFAULTS, all_points, feed, train, training_lines_table
+from segmenta.plans.training import DEFAULTS, all_points, feed, in_parallel, train, training_lines_table
 from segmenta.session import read_table, scratch_path
 from segmenta.sources import lines as L
 
@@ -244,3 +245,64 @@ def export_model(spark: SparkSession, tables_dir: str, output_dir: str, model_id
 def model_center_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the default model and store it for the stored-model jobs."""
     return export_model(spark, tables_dir, scratch_path(spark, "models"))
+
+
+def refresh_stored_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          max_iterations: int = 10, epsilon: float = 1e-4) -> DataFrame:
+    """Continue every sound stored model on its feed's lines, so that segments keep their numbers.
+
+    Writes the refreshed models to ``<output_dir>/model_centers.parquet``, which the stored-model jobs
+    read; the stored models stay as they are.
+    """
+    sound = {r["model_id"] for r in validate_models(spark, tables_dir)
+             .where("clusters_ok and width_ok and finite_ok").select("model_id").collect()}
+    models = [m for m in M.load_models(_centers(spark, tables_dir)).values() if m.model_id in sound]
+    points = {d: feed(spark, tables_dir, d).points for d in {m.dataset for m in models}}
+    fitted = in_parallel([lambda m=m: K.fit(points[m.dataset], None, m.centers, m.width, max_iterations, epsilon)
+                          for m in models])
+    rows = []
+    for m, new in zip(models, fitted):
+        if isinstance(new, Exception):
+            raise new
+        rows += [(m.model_id, m.dataset, j, m.centers[j], new.centers[j], new.sizes[j], new.iterations) for j in m.clusters]
+    refreshed = spark.createDataFrame(rows, "model_id string, dataset string, cluster int, old_center array<double>, "
+                                            "center array<double>, size long, iterations int")
+    out = (output_dir or scratch_path(spark, "models")).rstrip("/")
+    (refreshed.select("model_id", "dataset", "cluster", "center", F.current_timestamp().alias("trained_at"))
+     .coalesce(1).write.parquet(f"{out}/model_centers.parquet"))
+    return refreshed.select("model_id", "cluster", "old_center", "center", "size",
+                            euclidean("old_center", "center").alias("moved"), "iterations")
+
+
+def model_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stored model separates its feed's lines: mean silhouette per cluster and per model.
+
+    The mean squared distance from a line to a cluster's lines is its squared distance to their mean plus
+    their variance, so each line is compared with clusters, never with other lines.
+    """
+    scored = M.score_all(all_points(spark, tables_dir), _usable_models(spark, tables_dir), ["features", "weight"])
+    w = F.col("weight")
+    width = max(L.FEATURE_WIDTHS.values())
+    centers = _centers(spark, tables_dir).dropDuplicates(["model_id", "cluster"]).select("model_id", "cluster", "center")
+    clusters = (scored.groupBy("model_id", "cluster")
+                .agg(F.sum(w).alias("n"), F.sum(w * F.col("distance") * F.col("distance")).alias("squares"),
+                     *[F.sum(w * F.get("features", i)).alias(f"s{i}") for i in range(width)])
+                .join(centers, ["model_id", "cluster"])
+                .withColumn("mean", F.slice(F.array(*[F.col(f"s{i}") / F.col("n") for i in range(width)]), 1, F.size("center")))
+                .withColumn("variance", F.greatest(F.col("squares") / F.col("n") - squared_distance("mean", "center"), F.lit(0.0)))
+                .groupBy("model_id").agg(F.collect_list(F.struct("cluster", "n", "mean", "variance")).alias("clusters")))
+    spread = F.transform("clusters", lambda c: F.struct(
+        c["cluster"].alias("cluster"), c["n"].alias("n"),
+        (squared_distance("features", c["mean"]) + c["variance"]).alias("d")))
+    own = F.get(F.filter("spread", lambda c: c["cluster"] == F.col("cluster")), 0)
+    others = F.filter("spread", lambda c: c["cluster"] != F.col("cluster"))
+    a, b = F.col("own.d") * F.col("own.n") / (F.col("own.n") - 1), F.array_min(F.transform(others, lambda c: c["d"]))
+    lines = (scored.join(F.broadcast(clusters), "model_id").withColumn("spread", spread)
+             .select("model_id", "cluster", "weight", own.alias("own"), b.alias("b"))
+             .withColumn("a", F.when(F.col("own.n") > 1, a)))
+    silhouette = (F.when(F.col("b").isNull(), None).when(F.col("a").isNull() | (F.greatest("a", "b") == 0), 0.0)
+                  .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")))
+    every = Window.partitionBy("model_id")
+    return (lines.groupBy("model_id", "cluster").agg(F.sum(w).alias("lines"), F.sum(w * silhouette).alias("total"))
+            .select("model_id", "cluster", "lines", (F.col("total") / F.col("lines")).alias("silhouette"),
+                    (F.sum("total").over(every) / F.sum("lines").over(every)).alias("model_score")))
