@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType
 from segmenta.llm.words import WHITESPACE, Words, mix, sequence_codes, split_words, text_of, word_rule
 
 PREFIX = 6
+ONE_WINDOW = 1 << 32
 RULE = word_rule(WHITESPACE, lower=False)
 
 
@@ -65,9 +66,10 @@ def sampled_prefixes(words: Words, window: int, prefix: int) -> np.ndarray:
 
 
 def _prefix_rows(window: int, prefix: int):
-    """Rows ``code, doc_id, place`` of a batch; an odd place marks a prefix known to be in several documents.
+    """Rows ``code, place, doc_id`` of a batch; an odd place marks a prefix known to be in several documents.
 
     Of a known prefix, one row keeps the code to tell other batches; the rest get codes of their own.
+    Rows stay in document order, which compresses best in the shuffle.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,24 +83,25 @@ def _prefix_rows(window: int, prefix: int):
             if not len(code):
                 continue
             order = np.lexsort((doc, code))
-            code, doc, place = code[order], doc[order], place[order]
-            first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
+            first = np.flatnonzero(np.r_[True, code[order][1:] != code[order][:-1]])
             size = np.diff(np.r_[first, len(code)])
-            shared = np.repeat(doc[first] != doc[first + size - 1], size)
+            shared = np.zeros(len(code), bool)
+            shared[order] = np.repeat(doc[order[first]] != doc[order[first + size - 1]], size)
             own = shared.copy()
-            own[first] = False
+            own[order[first]] = False
             code = np.where(own, mix(code + np.arange(1, len(code) + 1, dtype=np.uint64)), code)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(code.view(np.int64)), pa.array(doc), pa.array(place * 2 + shared)],
-                ["code", "doc_id", "place"])
+                [pa.array(code.view(np.int64)), pa.array(place * 2 + shared), pa.array(doc)],
+                ["code", "place", "doc_id"])
     return rows
 
 
 def _suffix_rows(window: int, prefix: int):
-    """Rows ``prefix, deep, doc_id, first, run`` of a batch.
+    """Rows ``prefix, deep, span, doc_id`` of a batch.
 
-    Windows that a smaller document of the batch holds are settled: ``run`` of them in a row start
-    at ``first``. For the others (``run`` 0) the node's smallest document decides.
+    ``span`` is ``run << 32 | first``; a text has fewer than 2**31 words. Windows that a smaller document
+    of the batch holds are settled: ``run`` of them in a row start at word ``first``. For the others
+    (``run`` 0) the node's smallest document decides.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,32 +142,31 @@ def _suffix_rows(window: int, prefix: int):
             spread = mix(deep[head] + np.arange(1, len(head) + 1, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.r_[top[open_], spread].view(np.int64)), pa.array(np.r_[deep[open_], spread].view(np.int64)),
-                 pa.array(np.r_[doc[open_], doc[head]]), pa.array(np.r_[place[open_], place[head]]),
-                 pa.array(np.r_[np.zeros(len(open_), np.int64), run])],
-                ["prefix", "deep", "doc_id", "first", "run"])
+                 pa.array(np.r_[place[open_], run << 32 | place[head]]), pa.array(np.r_[doc[open_], doc[head]])],
+                ["prefix", "deep", "span", "doc_id"])
     return rows
 
 
 def repeated_passages(keyed: DataFrame, window: int = 13) -> DataFrame:
     """``doc_id, repeats``: where windows start that also start in a document with a smaller id.
 
-    ``keyed`` has ``doc_id`` and ``document``, a struct with a ``text``. ``repeats`` lists ``first``
-    (word position) and ``run`` (how many windows in a row).
+    ``keyed`` has ``doc_id`` and ``document``, a struct with a ``text``. ``repeats`` lists
+    ``run << 32 | first``: how many windows in a row start at which word.
     """
     prefix = min(PREFIX, window)
     by_code = Window.partitionBy("code")
     branching = (keyed.where("doc_id is not null").select("doc_id", F.col("document.text").cast("binary").alias("text"))
-                 .mapInArrow(_prefix_rows(window, prefix), "code long, doc_id long, place long")
+                 .mapInArrow(_prefix_rows(window, prefix), "code long, place long, doc_id long")
                  .withColumn("several", F.min("doc_id").over(by_code) != F.max("doc_id").over(by_code))
                  .where("several or place % 2 = 1")
                  .groupBy("doc_id").agg(F.collect_list(F.expr("place div 2")).alias("places")))
     node = Window.partitionBy("prefix", "deep")
     return (keyed.join(branching.hint("shuffle_hash"), "doc_id", "left")
-            .mapInArrow(_suffix_rows(window, prefix), "prefix long, deep long, doc_id long, first long, run long")
+            .mapInArrow(_suffix_rows(window, prefix), "prefix long, deep long, span long, doc_id long")
             .withColumn("smallest", F.min("doc_id").over(node))
-            .where("run > 0 or smallest < doc_id")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("first", F.greatest("run", F.lit(1)).alias("run")))
-                                   .alias("repeats")))
+            .where((F.col("span") >= ONE_WINDOW) | (F.col("smallest") < F.col("doc_id")))
+            .groupBy("doc_id").agg(F.collect_list(F.when(F.col("span") < ONE_WINDOW, F.col("span") + ONE_WINDOW)
+                                                  .otherwise(F.col("span"))).alias("repeats")))
 
 
 def _cut(window: int):
@@ -181,7 +183,8 @@ def _cut(window: int):
                         continue
                     a, b = bounds[i - words.first_row:i - words.first_row + 2]
                     edge = np.zeros(b - a + 1, np.int64)
-                    first, run = (repeats[i].values.field(x).to_numpy() for x in ("first", "run"))
+                    span = repeats[i].values.to_numpy()
+                    first, run = span % ONE_WINDOW, span // ONE_WINDOW
                     np.add.at(edge, first, 1)
                     np.add.at(edge, first + run + window - 1, -1)
                     keep = np.cumsum(edge)[:-1] == 0
