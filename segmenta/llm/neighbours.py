@@ -4,7 +4,8 @@ Centres come from a bounded sample, halved again and again at the median, so lis
 equally long. Every vector joins its nearest centre's list and, when it lies near a boundary, the
 lists beyond it too. Centres are found through a neighbour graph held in memory. A query reads every
 list whose centre is at most ``reach`` times as far as the nearest one: few lists where vectors
-cluster, many where they spread evenly.
+cluster, many where they spread evenly. The true neighbours of some sampled queries show how wide
+``reach`` has to be for the table at hand.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from segmenta.llm.tables import stored
 DEGREE = 16
 BOUNDARY = 1.02
 PART_ROWS = 20_000
+TRIED = 256
+RECALL = 0.95
 
 
 class CentreGraph:
@@ -49,7 +53,7 @@ class CentreGraph:
         best = known.min(1)
         walked = np.zeros(known.shape, bool)
         while True:
-            row, at = np.nonzero((known <= np.maximum(best, 0)[:, None] * reach**2 + 1e-12) & ~walked)
+            row, at = np.nonzero((known <= np.maximum(best, 1e-12)[:, None] * reach**2) & ~walked)
             if not len(row):
                 break
             walked[row, at] = True
@@ -59,7 +63,7 @@ class CentreGraph:
             row, at = row[new], at[new]
             known[row, at] = norm[row] + self.square[at] - 2 * np.einsum("ij,ij->i", vectors[row], self.centres[at])
             np.minimum.at(best, row, known[row, at])
-        row, at = np.nonzero(known <= np.maximum(best, 0)[:, None] * reach**2 + 1e-12)
+        row, at = np.nonzero(known <= np.maximum(best, 1e-12)[:, None] * reach**2)
         return row, at, np.sqrt(np.maximum(known[row, at], 0))
 
 
@@ -108,6 +112,45 @@ def _listed(graph: CentreGraph, reach: float, most: int | None):
     return rows
 
 
+def _closest(asked: np.ndarray, most: int):
+    """The ``most`` nearest list entries of each asked vector in a task, without entries equal to it."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = np.zeros((len(asked), 0))
+        entry, at = score.astype(np.int64), score.astype(np.int32)
+        for batch in batches:
+            if not len(batch):
+                continue
+            base = _matrix(batch.column("vector"))
+            rough = (base**2).sum(1) - 2 * asked @ base.T
+            top = np.argpartition(rough, min(most, len(base)) - 1, axis=1)[:, :most]
+            exact = np.array([((base[near] - a)**2).sum(1) for near, a in zip(top, asked)])
+            score = np.hstack([score, np.where(exact > 0, exact, np.inf)])
+            entry = np.hstack([entry, pc.list_element(batch.column("ids"), 0).to_numpy()[top]])
+            at = np.hstack([at, batch.column("list").to_numpy()[top]])
+            order = np.argsort(score, axis=1, kind="stable")[:, :most]
+            score, entry, at = (np.take_along_axis(x, order, 1) for x in (score, entry, at))
+        query, place = np.nonzero(np.isfinite(score))
+        yield pa.RecordBatch.from_arrays([pa.array(query.astype(np.int32)), *(pa.array(x[query, place]) for x in (score, entry, at))],
+                                         ["query", "score", "entry", "list"])
+    return rows
+
+
+def _wide_enough(graph: CentreGraph, posted: DataFrame, asked: np.ndarray, k: int, copies: int, reach: float) -> float:
+    """``reach``, widened until the asked vectors find ``RECALL`` of their ``k`` nearest entries in ``posted``."""
+    nearest = Window.partitionBy("query").orderBy("score", "entry")
+    true = (posted.mapInArrow(_closest(asked, copies * (k + 1)), "query int, score double, entry long, list int")
+            .groupBy("query", "score", "entry").agg(F.collect_set("list").alias("lists"))
+            .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k).select("query", "lists").collect())
+    while true:
+        read = np.zeros((len(asked), len(graph.centres)), bool)
+        row, at, _ = graph.near(asked, reach)
+        read[row, at] = True
+        if np.mean([read[query, lists].any() for query, lists in true]) >= RECALL:
+            break
+        reach = 1 + 1.1 * (reach - 1)
+    return reach
+
+
 def _search(k: int):
     """Nearest ``k`` ids of one list part for every query that reads it."""
     def search(queries: pa.Table, entries: pa.Table) -> pa.Table:
@@ -140,7 +183,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
     non-finite components, or differ in length from the first sampled one take no part.
 
     The index is fitted on at most ``16 * most_lists`` sampled vectors and holds every row, each in up
-    to ``copies`` lists. Equal vectors share one entry with their ``k + 1`` smallest ids, which is all
+    to ``copies`` lists. ``reach`` is the least one: up to ``TRIED`` of the queries are compared with every
+    row, and it widens until they find ``RECALL`` of their true neighbours. Equal vectors share one entry with their ``k + 1`` smallest ids, which is all
     that an answer can name, so a vector carried by many rows costs no more than others. A list that
     has outgrown ``PART_ROWS`` is split, and its queries read all parts.
     """
@@ -164,6 +208,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
     parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     asked = usable(queries).where(F.size("vector") == width)
     distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    tried = distinct.orderBy(F.xxhash64("vector"), "vector").limit(TRIED).select("vector").toArrow()["vector"].to_pylist()
+    reach = _wide_enough(graph, posted, np.array(tried), k, copies, reach) if tried else reach
     reading = (distinct.mapInArrow(_listed(graph, reach, None), "vector array<double>, query long, list int")
                .join(F.broadcast(parts), "list").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts"))
     held = (posted.join(F.broadcast(parts), "list")

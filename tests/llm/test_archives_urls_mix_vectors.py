@@ -141,6 +141,16 @@ def test_neighbours_reach_most_true_ones(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_of_evenly_spread_vectors_in_many_lists(spark):
+    x = np.random.default_rng(6).normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), list_rows=8).collect()
+    distance = ((x[::20, None] - x)**2).sum(2) + 9 * (np.arange(0, 6000, 20)[:, None] == np.arange(6000))
+    true = np.argsort(distance, axis=1)[:, :10]
+    assert sum(r.vec_id in true[r.query_id // 20] for r in found) >= 0.9 * true.size
+
+
 def test_few_vectors_return_all_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()] == [
