@@ -174,19 +174,41 @@ def _search(k: int):
     return search
 
 
+def _found(entries: DataFrame, asked: DataFrame, k: int, reach: float, lists: int, sampled: int, copies: int) -> DataFrame:
+    """``query_id, vec_id, score`` of the nearest ``entries`` for ``asked``, all vectors being equally long."""
+    sample = entries.orderBy(F.xxhash64("vector"), "vector").limit(sampled)
+    graph = CentreGraph(balanced_centres(_matrix(sample.select("vector").toArrow()["vector"].combine_chunks()), lists))
+    posted = stored(entries.mapInArrow(_listed(graph, BOUNDARY, copies), "vector array<double>, ids array<long>, list int"), "lists")
+    parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
+    tried = distinct.orderBy(F.xxhash64("vector"), "vector").limit(TRIED).select("vector").toArrow()["vector"]
+    reach = _wide_enough(graph, posted, _matrix(tried.combine_chunks()), k, copies, reach)
+    reading = (distinct.mapInArrow(_listed(graph, reach, None), "vector array<double>, query long, list int")
+               .join(F.broadcast(parts), "list").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts"))
+    held = (posted.join(F.broadcast(parts), "list")
+            .withColumn("part", F.expr("cast(pmod(xxhash64(vector), parts) as int)")).drop("parts"))
+    found = (reading.groupBy("list", "part").cogroup(held.groupBy("list", "part"))
+             .applyInArrow(_search(k + 1), "query long, vec_id long, score double").distinct())
+    nearest = Window.partitionBy("query").orderBy("score", "vec_id")
+    best = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
+    ids = asked.join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "query")
+    return ids.join(best, "query").where("query_id != vec_id").select("query_id", "vec_id", "score")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reach: float = 1.12,
                        list_rows: int = 400, most_lists: int = 8192, copies: int = 2) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows of ``vectors`` found for each of ``queries``.
 
     Both tables have ``vec_id, embedding``. Nearness is Euclidean distance in double precision, ties go
-    to the smaller id, and a row never finds its own id. Vectors that are null, zero, hold null or
-    non-finite components, or differ in length from the first sampled one take no part.
-
-    The index is fitted on at most ``16 * most_lists`` sampled vectors and holds every row, each in up
-    to ``copies`` lists. ``reach`` is the least one: up to ``TRIED`` of the queries are compared with every
-    row, and it widens until they find ``RECALL`` of their true neighbours. Equal vectors share one entry with their ``k + 1`` smallest ids, which is all
-    that an answer can name, so a vector carried by many rows costs no more than others. A list that
-    has outgrown ``PART_ROWS`` is split, and its queries read all parts.
+    to the smaller id, and a row never finds its own id. Vectors that are null, zero, or hold null or
+    non-finite components take no part. Vectors of different lengths are never near each other.
+
+    Each length has its own index, fitted on at most ``16 * most_lists`` sampled vectors. It holds every
+    row, each in up to ``copies`` lists. ``reach`` is the least one: up to ``TRIED`` of the queries are
+    compared with every row, and it widens until they find ``RECALL`` of their true neighbours. Equal
+    vectors share one entry with their ``k + 1`` smallest ids, which is all that an answer can name, so a
+    vector carried by many rows costs no more than others. A list that has outgrown ``PART_ROWS`` is
+    split, and its queries read all parts.
     """
     def usable(df: DataFrame) -> DataFrame:
         return (df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -195,30 +217,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
     same = Window.partitionBy("vector").orderBy("vec_id")
     entries = stored(usable(vectors).withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1)
                      .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    n = entries.count()
-    lists = min(most_lists, max(1, n // list_rows))
-    sample = entries.orderBy(F.xxhash64("vector"), "vector").limit(min(128 * lists, 16 * most_lists))
-    rows = [v for v in sample.select("vector").toArrow()["vector"].to_pylist()]
-    width = len(rows[0]) if rows else 0
-    fitted = np.array([v for v in rows if len(v) == width]).reshape(-1, max(width, 1))
-    graph = CentreGraph(balanced_centres(fitted, lists) if rows else np.zeros((1, 1)))
-
-    entries = entries.where(F.size("vector") == width)
-    posted = stored(entries.mapInArrow(_listed(graph, BOUNDARY, copies), "vector array<double>, ids array<long>, list int"), "lists")
-    parts = posted.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    asked = usable(queries).where(F.size("vector") == width)
-    distinct = asked.groupBy("vector").agg(F.min("vec_id").alias("query"))
-    tried = distinct.orderBy(F.xxhash64("vector"), "vector").limit(TRIED).select("vector").toArrow()["vector"].to_pylist()
-    reach = _wide_enough(graph, posted, np.array(tried), k, copies, reach) if tried else reach
-    reading = (distinct.mapInArrow(_listed(graph, reach, None), "vector array<double>, query long, list int")
-               .join(F.broadcast(parts), "list").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts"))
-    held = (posted.join(F.broadcast(parts), "list")
-            .withColumn("part", F.expr("cast(pmod(xxhash64(vector), parts) as int)")).drop("parts"))
-    found = (reading.groupBy("list", "part").cogroup(held.groupBy("list", "part"))
-             .applyInArrow(_search(k + 1), "query long, vec_id long, score double").distinct())
-    nearest = Window.partitionBy("query").orderBy("score", "vec_id")
-    best = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
-    ids = asked.join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "query")
+    asked = usable(queries)
+    width = F.size("vector")
+    widths = (entries.groupBy(width.alias("width")).agg(F.count("*").alias("n"))
+              .join(asked.select(width.alias("width")).distinct(), "width").orderBy("width").collect())
+    found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    for i, w in enumerate(widths):
+        lists = min(most_lists, max(1, w.n // list_rows))
+        near = _found(entries.where(width == w.width), asked.where(width == w.width), k, reach, lists,
+                      min(128 * lists, 16 * most_lists), copies)
+        found = found.unionByName(near) if i else near
     rank = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (ids.join(best, "query").where("query_id != vec_id").withColumn("rank", F.row_number().over(rank))
-            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return (found.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))

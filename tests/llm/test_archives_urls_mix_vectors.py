@@ -151,6 +151,13 @@ def test_neighbours_of_evenly_spread_vectors_in_many_lists(spark):
     assert sum(r.vec_id in true[r.query_id // 20] for r in found) >= 0.9 * true.size
 
 
+def test_vectors_of_each_length_have_their_own_neighbours(spark):
+    rows = [(10 * n + i, [1.0 + i] * n) for n in range(1, 5) for i in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 10 = 0")).orderBy("query_id", "rank").collect()
+    assert [tuple(r)[:3] for r in found] == [(10 * n, i, 10 * n + i) for n in range(1, 5) for i in (1, 2)]
+
+
 def test_few_vectors_return_all_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()] == [
