@@ -24,10 +24,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(train_toxicity(docs, labels).score(F.col("text")) < 0.7)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add a unique ``row_id``: the ``doc_id``, or an unused number if that is null or another row has it already."""
+    own = docs.withColumn("row_id", F.col("doc_id").cast("long"))
+    unclear = own.groupBy("row_id").count().where("row_id is null or count > 1").select("row_id")
+    if unclear.isEmpty():
+        return own
+    repeated = unclear.where("row_id is not null")
+    odd = stored(own.where("row_id is null").unionByName(own.join(repeated, "row_id", "left_semi").select(own.columns))
+                 .withColumn("place", F.monotonically_increasing_id()), "odd_ids")
+    task, line = F.shiftright("place", 33), F.col("place").bitwiseAND((1 << 33) - 1)
+    tasks, lines = odd.agg(F.max(task) + 1, F.max(line) + 1).first()
+    low, top = own.agg(F.coalesce(F.min("row_id"), F.lit(0)), F.coalesce(F.max("row_id"), F.lit(0))).first()
+    start = top + 1 if top + tasks * lines < 1 << 63 else low - tasks * lines
+    first = odd.where("row_id is not null").groupBy("row_id").agg(F.min("place").alias("place"))
+    named = (odd.drop("row_id").join(first, "place", "left")
+             .withColumn("row_id", F.coalesce("row_id", F.lit(start).cast("long") + line * tasks + task)))
+    return own.where("row_id is not null").join(repeated, "row_id", "left_anti").select(own.columns).unionByName(
+        named.select(own.columns))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, also where ids are missing or repeated."""
+    rows = with_row_ids(docs)
+    copies = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("doc_id != component_id")
+    return rows.join(copies.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
