@@ -17,6 +17,8 @@ from segmenta.llm.tables import stored
 from segmenta.llm.toxicity import train_toxicity
 from segmenta.session import read_table
 
+ITEM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that score 0.7 or more for toxicity."""
@@ -61,8 +63,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold ten consecutive words of a benchmark item."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"))
+    """Leave out documents that hold ten consecutive words of a benchmark item; shorter items prove no leak."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(ITEM_WORD)) >= 10)
+    found = find_items(docs, items, size=10)
     return found.where(F.size("hits") == 0).select("document.*")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates
 
 
 @pytest.mark.parametrize("top", [40, 2**63 - 1])
@@ -16,3 +16,11 @@ def test_copies_with_repeated_or_missing_ids_are_dropped(spark, top):
     assert len(kept) == 5 and {t for _, t in kept} == {a, b, c, d, "alone"}
     assert {(None, b), (8, c), (3, "alone")} <= set(kept)
     assert (7, a) in kept or top > 40
+
+
+def test_only_ten_words_of_an_item_are_a_leak(spark, tmp_path):
+    nine, ten = ("-".join(f"é{i}" for i in range(n)) for n in (9, 10))
+    items = [(1, "Paris"), (2, f"{nine}?"), (3, f"{ten}, and more"), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "I like Paris"), (2, f"so {nine} x"), (3, f"so {ten} x"), (4, None)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 2, 4}
