@@ -10,6 +10,7 @@ calibration, which sees the length and the compressed share beside the differenc
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,22 @@ from segmenta.llm.labelled import fit_logistic, labelled_texts
 
 LEVEL = 3
 BLOCK = 1024
+PIECE = 256
+
+
+def dictionary_of(texts: list[bytes], most: int) -> bytes:
+    """At most ``most`` bytes with an equal share of every text, in pieces of ``PIECE`` or more from all over it."""
+    share = max(1, most // max(1, len(texts)) - 1)
+    count = max(1, share // PIECE)
+    pieces = []
+    for text in sorted(texts, key=lambda t: (zlib.crc32(t), t)):
+        if len(text) <= share:
+            pieces.append(text)
+            continue
+        size, stretch = share // count, len(text) // count
+        shift = zlib.crc32(text) % (stretch - size + 1)
+        pieces.append(b"".join(text[i * stretch + shift:i * stretch + shift + size] for i in range(count)))
+    return b"\n".join(pieces)[:most] or b"\n" * 8
 
 
 def measures(texts: pa.Array, good: bytes, bad: bytes) -> np.ndarray:
@@ -62,7 +79,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500
                   dictionary_bytes: int = 1 << 17) -> QualityModel:
     """Learn from at most ``per_label`` documents of each label (1 good, 0 bad) in ``labels: doc_id, label``.
 
-    Every third sampled text feeds a dictionary; the others calibrate. With one label only,
+    Every third sampled text feeds a dictionary, which holds ``dictionary_bytes`` in all; the others calibrate. With one label only,
     every score is that label.
     """
     sample = labelled_texts(documents, labels, per_label)
@@ -71,11 +88,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500
     texts = {k: [t for t, y in zip(source["text"].to_pylist(), source["label"].to_pylist()) if t and y == k]
              for k in (0, 1)}
 
-    def dictionary(of: list[bytes]) -> bytes:
-        share = dictionary_bytes // max(1, min(len(of), 128))
-        return b"\n".join(t[:share] for t in sorted(of)[::max(1, len(of) // 128)])[:dictionary_bytes] or b"\n" * 8
-
-    good, bad = dictionary(texts[1]), dictionary(texts[0])
+    good, bad = (dictionary_of(texts[k], dictionary_bytes) for k in (1, 0))
 
     def measured(batches):
         for batch in batches:

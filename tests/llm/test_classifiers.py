@@ -59,6 +59,14 @@ def test_quality(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+def test_dictionaries_hold_some_of_every_text(spark):
+    rows = [(i, f"{'я' if i % 4 == 0 else 'a'}{i} " * 400) for i in range(900)]
+    labels = spark.createDataFrame([(i, 1) for i, _ in rows], "doc_id long, label int")
+    good = train_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels).good
+    held = [i for i, t in rows if f" {t.split()[0]} ".encode() in good]
+    assert len(held) > 250 and sum(i % 4 == 0 for i in held) > 40 and len(good) <= 1 << 17
+
+
 def test_language(spark):
     rng = random.Random(3)
     kinds = {i: rng.choice(["north", "south"]) for i in range(400)}
