@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.llm.centroids import cluster_vectors
 from segmenta.llm.decontamination import find_items
 from segmenta.llm.jaccard import near_duplicates
 from segmenta.llm.language import train_language
 from segmenta.llm.mixing import mix_sources
 from segmenta.llm.neighbours import nearest_neighbours
 from segmenta.llm.quality import train_quality
+from segmenta.llm.ranked import rank_documents
 from segmenta.llm.substrings import remove_repeats, words_digest
+from segmenta.llm.superminhash import near_duplicate_documents
 from segmenta.llm.toxicity import train_toxicity
 from segmenta.llm.urls import judge_urls
 from segmenta.llm.warc import read_archives, write_archives
@@ -101,3 +104,22 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all embeddings into eight groups with exact integer arithmetic."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return cluster_vectors(vectors, k=8, width=64).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def near_duplicate_pair_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates on word pairs, and which document of each group stays."""
+    return near_duplicate_documents(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    found = rank_documents(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))
+    return found.select("item.item_id", "rank", "doc_id", "score")
