@@ -63,8 +63,8 @@ def capped_targets(sources: DataFrame, cap: float) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Runs of non-whitespace; null has none."""
-    spaced = F.translate(text, "\t\n\x0b\x0c\r", "     ")
-    return F.coalesce(F.size(F.array_remove(F.split(spaced, " "), "")), F.lit(0)).cast("long")
+    spaced = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")
+    return F.size(F.array_remove(F.split(spaced, " "), "")).cast("long")
 
 
 def mix_sources(documents: DataFrame, cycle: tuple[float, ...], cap: float = 3.0, seed: int = 17,
@@ -74,7 +74,8 @@ def mix_sources(documents: DataFrame, cycle: tuple[float, ...], cap: float = 3.0
     Sources in code point order, null last, weigh the values of ``cycle`` in turn. ``target`` is the source's
     share of all words, at most ``cap`` times what it holds; ``taken`` is how many words of the document the
     mix takes, repeats counted, at most ``cap`` times its size. A block has as many words as fit
-    ``precision`` times into the smallest target, so rounding moves a source by half a per cent at most.
+    ``precision`` times into the smallest target of a shard, so rounding moves a source by half a per cent at most,
+    however many shards it has.
     Reruns agree. Null and empty texts have size 0 and give nothing.
     """
     sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
@@ -84,10 +85,11 @@ def mix_sources(documents: DataFrame, cycle: tuple[float, ...], cap: float = 3.0
     weights = F.array(*[F.lit(float(w)) for w in cycle])
     targets = capped_targets(numbered.withColumn("weight", F.get(weights, (F.col("source_no") - 1) % len(cycle))), cap)
     every = Window.partitionBy(F.lit(0))
-    block = F.greatest(F.lit(1), F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(every) / precision))
-    sources = stored(apportion(targets.withColumn("block", block), [], "target",
-                               F.round(F.sum("target").over(every) / F.col("block")).cast("long"), ["source_no"])
-                     .withColumn("shards", F.ceil(F.col("documents") / shard_documents)), "sources")
+    share = F.when(F.col("target") > 0, F.col("target") / F.col("shards"))
+    block = F.greatest(F.lit(1), F.floor(F.min(share).over(every) / precision))
+    sources = stored(apportion(targets.withColumn("shards", F.ceil(F.col("documents") / shard_documents)).withColumn("block", block),
+                               [], "target", F.round(F.sum("target").over(every) / F.col("block")).cast("long"), ["source_no"]),
+                     "sources")
 
     s, d = sources.alias("s"), sized.alias("d")
     placed = (d.join(s, F.col("d.source").eqNullSafe(F.col("s.source")))

@@ -1,16 +1,13 @@
 """Removal of passages that an earlier document already holds.
 
-The suffixes of all documents (one per word) are compared as a suffix tree cut off at the
-window length, built top-down in two levels so that most suffixes never leave their task:
+Two documents share a passage when they share a window of its words. Windows are compared by hashes in two steps, so that
+most of them never leave their task:
 
-1. *Short prefixes.* Of every window, the run of ``PREFIX`` words with the smallest hash is
-   sampled. A prefix that occurs in one document only has a single leaf below it, so
-   nothing there can repeat. That settles most of the corpus from a fifth of its suffixes.
-2. *Deep nodes.* Only windows whose sampled prefix branches go on to their full length. They
-   are dealt out by path (prefix, then whole window), which splits a frequent prefix at the
-   next level, and each deep node learns the smallest document below it.
+1. Of every window, the run of ``PREFIX`` words with the smallest hash is sampled. A run that occurs in one
+   document only rules out every window around it. That settles most of the corpus from a fifth of its runs.
+2. Only windows whose sampled run occurs elsewhere are compared whole, and each learns the smallest document that holds it.
 
-Both levels are reduced inside each Arrow batch before they are shuffled, so a passage held by a
+Both steps are reduced inside each Arrow batch before they are shuffled, so a passage held by a
 large share of all documents costs one row per batch.
 """
 
@@ -25,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from segmenta.llm.tables import stored
 from segmenta.llm.words import WHITESPACE, Words, mix, sequence_codes, split_words, text_of, word_rule
 
 PREFIX = 6
@@ -96,8 +94,8 @@ def _prefix_rows(window: int, prefix: int):
     return rows
 
 
-def _suffix_rows(window: int, prefix: int):
-    """Rows ``prefix, deep, span, doc_id`` of a batch.
+def _suffix_rows(window: int, prefix: int, bits: int):
+    """Rows ``prefix, deep, span, doc_id`` of a batch; ids that differ only in their last ``bits`` are one document.
 
     ``span`` is ``run << 32 | first``; a text has fewer than 2**31 words. Windows that a smaller document
     of the batch holds are settled: ``run`` of them in a row start at word ``first``. For the others
@@ -133,8 +131,8 @@ def _suffix_rows(window: int, prefix: int):
             new = np.r_[True, deep[order][1:] != deep[order][:-1]]
             smallest = np.empty_like(doc)
             smallest[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-            settled = np.flatnonzero(smallest < doc)
-            open_ = np.flatnonzero(smallest == doc)
+            earlier = smallest >> bits < doc >> bits
+            settled, open_ = np.flatnonzero(earlier), np.flatnonzero(~earlier)
             starts = np.flatnonzero(np.r_[True, (np.diff(row[settled]) != 0) | (np.diff(place[settled]) != 1)]) \
                 if len(settled) else settled
             run = np.diff(np.r_[starts, len(settled)])
@@ -147,10 +145,32 @@ def _suffix_rows(window: int, prefix: int):
     return rows
 
 
-def repeated_passages(keyed: DataFrame, window: int = 13) -> DataFrame:
+def tell_apart(documents: DataFrame) -> tuple[DataFrame, int]:
+    """``doc_id, document`` and a number of bits: rows that share an id but not their text differ in that many last bits.
+
+    Without such rows, which one look at the ids tells, ids stay as they are and no bits are used. Otherwise ids are numbered
+    anew in their order. Null ids stay null.
+    """
+    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    ids = keyed.where("doc_id is not null").groupBy("doc_id").count()
+    if ids.where("count > 1").isEmpty():
+        return keyed, 0
+    hashed = keyed.withColumn("hash", F.xxhash64(F.col("document.text").cast("binary")))
+    texts = stored(hashed.select("doc_id", "hash").join(ids.where("count > 1"), "doc_id").select("doc_id", "hash").distinct()
+                   .withColumn("turn", F.row_number().over(Window.partitionBy("doc_id").orderBy("hash")) - 1), "repeated_ids")
+    bits = texts.agg(F.max("turn")).first()[0].bit_length()
+    if not bits:
+        return keyed, 0
+    order = stored(ids.select("doc_id").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                   .withColumn("place", F.monotonically_increasing_id()), "id_order")
+    return (hashed.join(order, "doc_id", "left").join(texts, ["doc_id", "hash"], "left")
+            .select((F.shiftleft("place", bits) + F.coalesce("turn", F.lit(0))).alias("doc_id"), "document")), bits
+
+
+def repeated_passages(keyed: DataFrame, window: int = 13, bits: int = 0) -> DataFrame:
     """``doc_id, repeats``: where windows start that also start in a document with a smaller id.
 
-    ``keyed`` has ``doc_id`` and ``document``, a struct with a ``text``. ``repeats`` lists
+    ``keyed`` and ``bits`` are what ``tell_apart`` returns. ``repeats`` lists
     ``run << 32 | first``: how many windows in a row start at which word.
     """
     prefix = min(PREFIX, window)
@@ -162,9 +182,9 @@ def repeated_passages(keyed: DataFrame, window: int = 13) -> DataFrame:
                  .groupBy("doc_id").agg(F.collect_list(F.expr("place div 2")).alias("places")))
     node = Window.partitionBy("prefix", "deep")
     return (keyed.join(branching.hint("shuffle_hash"), "doc_id", "left")
-            .mapInArrow(_suffix_rows(window, prefix), "prefix long, deep long, span long, doc_id long")
+            .mapInArrow(_suffix_rows(window, prefix, bits), "prefix long, deep long, span long, doc_id long")
             .withColumn("smallest", F.min("doc_id").over(node))
-            .where((F.col("span") >= ONE_WINDOW) | (F.col("smallest") < F.col("doc_id")))
+            .where((F.col("span") >= ONE_WINDOW) | (F.shiftright("smallest", bits) < F.shiftright("doc_id", bits)))
             .groupBy("doc_id").agg(F.collect_list(F.when(F.col("span") < ONE_WINDOW, F.col("span") + ONE_WINDOW)
                                                   .otherwise(F.col("span"))).alias("repeats")))
 
@@ -207,12 +227,13 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     Returns ``document`` (the input row as a struct, whatever its columns), ``kept_text`` (the text
     without the cut words, other spacing kept), ``n_words`` and ``n_removed``. Words are runs of
     non-whitespace. Windows are judged on the input. A null text stays null and has no words. Rows
-    that repeat a ``doc_id`` must carry the same text and get the same result; a row without id is
-    compared with nothing and keeps its text. Documents are shuffled by id once: both joins are left joins of the same rows, so Spark reuses the exchange.
+    that repeat a ``doc_id`` are each cut by their own text, and never because of each other; a row without id is
+    compared with nothing and keeps its text. Documents are shuffled by id once: both joins are left joins of the same
+    rows, so Spark reuses the exchange.
     """
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    keyed, bits = tell_apart(documents)
     kind = keyed.schema["document"].dataType.simpleString()
-    return (keyed.join(repeated_passages(keyed, window).hint("shuffle_hash"), "doc_id", "left")
+    return (keyed.join(repeated_passages(keyed, window, bits).hint("shuffle_hash"), "doc_id", "left")
             .mapInArrow(_cut(window), f"document {kind}, kept_text binary, n_words long, n_removed long")
             .withColumn("kept_text", F.col("kept_text").cast("string")))
 

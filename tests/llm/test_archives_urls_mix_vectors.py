@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from segmenta.llm.mixing import mix_sources
+from segmenta.llm.mixing import mix_sources, word_count
 from segmenta.llm.neighbours import nearest_neighbours
 from segmenta.llm.urls import judge_urls
 from segmenta.llm.warc import read_archives, record_id, record_key, write_archives
@@ -117,6 +117,27 @@ def test_mix_meets_its_targets(spark, shard_documents):
     assert all(abs(taken[s] - target[s]) <= max(2, 0.01 * target[s]) for s in names)
 
 
+def test_many_shards_lose_no_words(spark):
+    rng = random.Random(4)
+    rows = [(i, source, " ".join(["w"] * rng.randint(150, 450))) for source, n in (("a", 600), ("b", 3000), ("c", 5000))
+            for i in range(n)]
+    rows = [(i, *r[1:]) for i, r in enumerate(rows)] + [(-1, "a", None)]
+    out = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), (5, 2, 1), shard_documents=10)
+    total = out.groupBy("source_size").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(total) == 3 and all(abs(r["sum(taken)"] / r["max(target)"] - 1) < 0.01 for r in total)
+    assert any(r["max(target)"] == 3 * r["source_size"] for r in total)
+
+
+def test_missing_texts_have_no_words(spark):
+    texts = spark.createDataFrame([(None,), ("",), (" a\tb ",)], "text string")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert [r[0] for r in texts.select(word_count(texts.text)).collect()] == [0, 0, 2]
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_neighbours_reach_most_true_ones(spark):
     rng = np.random.default_rng(5)
     points = (rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))).astype(np.float32)

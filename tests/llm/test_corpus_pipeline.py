@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, run
 
 
 @pytest.mark.parametrize("top", [40, 2**63 - 1])
@@ -24,3 +24,24 @@ def test_only_ten_words_of_an_item_are_a_leak(spark, tmp_path):
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "I like Paris"), (2, f"so {nine} x"), (3, f"so {ten} x"), (4, None)], "doc_id long, text string")
     assert {r.doc_id for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 2, 4}
+
+
+def test_whole_pipeline_with_repeated_ids_and_missing_texts(spark, tmp_path):
+    # Made-up documents: insults for the toxic ones, which the labels mark.
+    def text(i, word):
+        return " ".join(f"{word}{(i * 7 + j * j) % 97}" for j in range(40))
+
+    rows = [(i, text(i, "insult" if i % 4 == 0 else "calm"), "en", "ab"[i % 2], 1) for i in range(200)]
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows += [(301, f"q1 {passage}", "en", "a", 1), (302, f"{text(1, 'r')} {passage}", "en", "b", 1), (302, "another text of id 302", "en", "b", 1),
+             (303, None, None, None, None), (304, "", "", "", 0), (None, "no id here", "en", "a", 1)]
+    tables = {"documents": (rows, "doc_id long, text string, lang string, source string, n_chars int"),
+              "labels": ([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int"),
+              "benchmark": ([(1, text(7, "calm"))], "item_id long, text string")}
+    for name, (body, schema) in tables.items():
+        spark.createDataFrame(body, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = run(spark, str(tmp_path)).collect()
+    sizes = sorted((r.doc_id, r.size) for r in out if r.doc_id is not None and r.doc_id > 300)
+    assert sizes == [(301, 31), (302, 5), (302, 40), (303, 0), (304, 0)]
+    left = {r.doc_id for r in out}
+    assert None in left and 7 not in left and not any(i % 4 == 0 for i in left if i is not None and i < 200)

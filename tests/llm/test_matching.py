@@ -84,6 +84,15 @@ def test_kept_text_keeps_its_lines_and_columns(spark):
     assert out[None].kept_text == shared
 
 
+@pytest.mark.parametrize("top", [50, 2**63 - 1])
+def test_rows_that_share_an_id_are_cut_on_their_own(spark, top):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = [(3, a), (9, f"x {a}"), (9, b), (9, f"{b} y"), (9, b), (top, f"{c} {b}"), (top, f"{a} z"), (-5, c), (None, a)]
+    out = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    kept = sorted(((r.document.doc_id, r.kept_text.strip()) for r in out), key=str)
+    assert kept == sorted([(3, a), (9, "x"), (9, b), (9, f"{b} y"), (9, b), (top, ""), (top, "z"), (-5, c), (None, a)], key=str)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 300])
 def test_find_items_matches_brute_force(spark, block_bytes):
     rows = made_up_texts(3)
