@@ -9,38 +9,35 @@ Rules (a walk over the points in ascending ``priority``):
   no later than its retiring centre;
 * a centre is a member of its own canopy only.
 
-The walk looks sequential but is computed exactly in *prefix rounds*: take the first
-``B`` remaining points of each group, resolve the rule among those few rows, then drop
-every remaining point within ``t2`` of a new centre in one distributed filter, and
-repeat. Each round removes at least ``B`` points per group, the filter is a NumPy
-kernel over Arrow batches with the round's new centres (a bounded set) shipped in the
-task closure, and the remainder is checkpointed so lineage never grows.
-
-Memberships are a range join of points against centres. When the centres fit the
-broadcast budget the join runs as one kernel pass with no shuffle; otherwise the
-centres are processed in chunks and candidate rows are cut per point afterwards.
+The walk looks sequential but is computed exactly in a few *prefix rounds*. A round takes the undecided points that
+come first, resolves the rule among them, and drops every later point within ``t2`` of a new centre. Prefixes grow
+eightfold from round to round. While they are small, the driver resolves them and tasks filter the rest. A larger prefix is
+resolved by Spark: pairs of neighbours are found by a distance join, and every point that comes first among
+its undecided neighbours becomes a centre at once. Earlier centres have thinned such a prefix out, so its points have few
+neighbours left and a few steps settle it.
+
+Memberships are a distance join of points with centres. No table of centres reaches the driver.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions import kernels
+from segmenta.operators.ranges import in_range
 from segmenta.session import default_partitions, reliable, scratch_path
 
 GROUP = "grp"
-# First batch size per group and per round; it doubles while whole batches become
-# centres, up to MAX_BATCH.
-FIRST_BATCH = 1024
-MAX_BATCH = 4096
-# Centre cells (centres x width) shipped to every task in one membership pass.
-BROADCAST_CELLS = 8_000_000
+# Undecided points that the driver resolves in one round; larger prefixes stay distributed.
+FIRST_PREFIX, DRIVER_PREFIX, GROWTH = 1024, 8192, 8
 
 
 def priority(seed: int, point_id: str = "point_id") -> Column:
@@ -59,8 +56,8 @@ def _center_schema() -> str:
     return f"{GROUP} int, canopy_id bigint, priority string, rank int, center array<double>"
 
 
-def _ranked_all(points: DataFrame) -> DataFrame:
-    """t2 = 0: every point is a centre; rank by priority within each group.
+def _ranked(points: DataFrame) -> DataFrame:
+    """Number ``points`` by priority within each group.
 
     A range-partitioned sort, a per-partition count (one small row per partition and
     group) and a second pass that numbers rows from their partition's offset.
@@ -100,6 +97,11 @@ def _ranked_all(points: DataFrame) -> DataFrame:
     return ordered.mapInArrow(number, _center_schema())
 
 
+def _order(priority: str = "priority") -> Column:
+    """The first 48 bits of a hexadecimal priority as a number, for quantiles."""
+    return F.conv(F.substring(priority, 1, 12), 16, 10).cast("bigint")
+
+
 def canopy_centers(points: DataFrame, t2: float, width: int) -> DataFrame:
     """Canopy centres of ``points`` (``grp, point_id, priority, features``).
 
@@ -108,200 +110,212 @@ def canopy_centers(points: DataFrame, t2: float, width: int) -> DataFrame:
     """
     check_radii(None, t2, need_t1=False)
     spark = points.sparkSession
-    pts = points.select(F.col(GROUP).cast("int").alias(GROUP), "point_id", "priority", "features")
+    remaining = reliable(points.select(F.col(GROUP).cast("int").alias(GROUP), "point_id", "priority", "features"))
     if t2 == 0:
-        return reliable(_ranked_all(pts))
-    remaining = reliable(pts)
-    out_dir = scratch_path(spark, "canopy-centres")
-    found: dict[int, int] = {}
-    batch = FIRST_BATCH
-    written = False
-    while True:
-        w = Window.partitionBy(GROUP).orderBy("priority")
-        head = (remaining.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= batch)
-                .drop("_r").toPandas())
-        if head.empty:
+        return reliable(_ranked(remaining))
+    small, large = [remaining.limit(0).toPandas()], []
+    size, done = FIRST_PREFIX, 0
+    while n := remaining.count():
+        last = _prefix_end(remaining, n, size, done)
+        prefix, later = (remaining, None) if last is None else (remaining.where(_order() <= last), remaining.where(_order() > last))
+        if size <= DRIVER_PREFIX:
+            new = _resolve_small(prefix.toPandas(), t2, width)
+            small += new.values()
+        else:
+            large.append(_resolve_large(prefix, t2, width))
+        if later is None:
             break
-        cutoffs: dict[int, str | None] = {}
-        shipped: dict[int, np.ndarray] = {}
-        rows = []
-        grow = False
-        for g, part in head.groupby(GROUP, sort=False):
-            part = part.sort_values("priority", kind="stable")
-            x = np.asarray(part["features"].tolist(), dtype=np.float64).reshape(len(part), width)
-            chosen = kernels.greedy_centres(x, t2)
-            start = found.get(int(g), 0)
-            found[int(g)] = start + len(chosen)
-            sel = part.iloc[chosen]
-            rows.append(pd.DataFrame({GROUP: np.int32(g), "canopy_id": sel["point_id"].to_numpy(),
-                                      "priority": sel["priority"].to_numpy(),
-                                      "rank": (start + 1 + np.arange(len(chosen))).astype(np.int32),
-                                      "center": sel["features"].to_numpy()}))
-            # A short batch means the group is used up; otherwise later points survive
-            # only if no new centre covers them.
-            cutoffs[int(g)] = None if len(part) < batch else str(part["priority"].iloc[-1])
-            shipped[int(g)] = x[chosen]
-            grow = grow or (len(chosen) == len(part) == batch)
-        new = pd.concat(rows, ignore_index=True)
-        spark.createDataFrame(new, _center_schema()).write.mode("append").parquet(out_dir)
-        written = True
-        remaining = reliable(remaining.mapInArrow(_survivors(cutoffs, shipped, t2, width),
-                                                  remaining.schema))
-        if grow:
-            batch = min(MAX_BATCH, batch * 2)
-    if not written:
-        return spark.createDataFrame([], _center_schema())
-    return spark.read.parquet(out_dir)
-
-
-def _survivors(cutoffs, centres, t2, width):
-    """Kernel: keep points after the batch that no new centre of their group covers."""
+        if size <= DRIVER_PREFIX:
+            centres = {g: np.asarray(c["features"].tolist(), np.float64).reshape(len(c), width) for g, c in new.items()}
+            remaining = reliable(later.mapInArrow(_survivors(centres, t2, width), remaining.schema))
+        else:
+            covered, _ = in_range(later, large[-1], GROUP, t2, width, _covered(t2, width), f"{GROUP} int, point_id bigint")
+            remaining = reliable(later.join(covered, [GROUP, "point_id"], "left_anti").select(remaining.columns))
+        size, done = size * GROWTH, last
+    first = pd.concat(small).sort_values("priority")
+    if large:
+        found = spark.createDataFrame(first, remaining.schema)
+        for frame in large:
+            found = found.unionByName(frame)
+        return reliable(_ranked(found))
+    first["rank"] = (first.groupby(GROUP).cumcount() + 1).astype("int32")
+    return spark.createDataFrame(first[[GROUP, "point_id", "priority", "rank", "features"]], _center_schema())
+
+
+def _prefix_end(remaining: DataFrame, n: int, size: int, done: int) -> int | None:
+    """Where to end a prefix of up to ``2 * size`` points, or None to take all that remain.
+
+    Priorities are digests, so they are first taken to be spread evenly beyond ``done``; the count corrects that.
+    """
+    if n <= 2 * size:
+        return None
+    share, found = size / n, 0
+    while not 0 < found <= 2 * size:
+        last = done + math.ceil(((1 << 48) - done) * min(1.0, share))
+        found = remaining.where(_order() <= last).count()
+        share *= size / found if found else GROWTH
+    return last
+
+
+def _resolve_small(prefix: pd.DataFrame, t2: float, width: int) -> dict[int, pd.DataFrame]:
+    """The centres among a bounded prefix of each group, by the sequential walk."""
+    found = {}
+    for g, part in prefix.groupby(GROUP, sort=False):
+        part = part.sort_values("priority", kind="stable")
+        x = np.asarray(part["features"].tolist(), dtype=np.float64).reshape(len(part), width)
+        found[int(g)] = part.iloc[kernels.greedy_centres(x, t2)]
+    return found
+
+
+def _resolve_large(prefix: DataFrame, t2: float, width: int) -> DataFrame:
+    """The centres among a prefix of any size.
+
+    ``edges`` holds the undecided pairs of neighbours, earlier point first. A point that is later in none of
+    them is a centre and decides all its neighbours, which takes their own edges away too.
+    """
+    schema = f"{GROUP} int, early bigint, late bigint"
+    pairs, _ = in_range(prefix, prefix, GROUP, t2, width, _neighbours(t2, width), schema)
+    edges, decided = reliable(pairs), []
+    while not edges.isEmpty():
+        first = edges.join(edges.select(GROUP, F.col("late").alias("early")).distinct(), [GROUP, "early"], "left_anti")
+        covered = reliable(first.select(GROUP, F.col("late").alias("point_id")).distinct())
+        decided.append(covered)
+        for end in ("early", "late"):
+            edges = edges.join(covered.withColumnRenamed("point_id", end), [GROUP, end], "left_anti")
+        edges = reliable(edges.select(GROUP, "early", "late"))
+    for covered in decided:
+        prefix = prefix.join(covered, [GROUP, "point_id"], "left_anti")
+    return reliable(prefix.select(GROUP, "point_id", "priority", "features"))
+
+
+def _close_pairs(left: pa.Table, right: pa.Table, width: int, near: Callable[[np.ndarray], np.ndarray]):
+    """Row numbers ``left, right`` of all pairs whose distance passes ``near``, chunk by chunk."""
+    x, c = (kernels.batch_matrix(t.column("features"), width) for t in (left, right))
+    for lo, hi in kernels.row_chunks(len(x), len(c)):
+        rows, found = np.nonzero(near(kernels.distances(x[lo:hi], c)))
+        yield rows + lo, found
+
+
+def _neighbours(t2: float, width: int):
+    """Pairs of points closer than ``t2``, the one with the smaller priority first."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        early, late = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        if len(left) and len(right):
+            ids = [t.column("point_id").to_numpy() for t in (left, right)]
+            order = [np.asarray(t.column("priority").to_pylist()) for t in (left, right)]
+            for a, b in _close_pairs(left, right, width, lambda d: d < t2):
+                before = order[0][a] < order[1][b]
+                early.append(ids[0][a[before]])
+                late.append(ids[1][b[before]])
+        early, late = np.concatenate(early), np.concatenate(late)
+        return pa.table({GROUP: pa.array(np.full(len(early), _group_of(left)), pa.int32()), "early": early, "late": late})
+
+    return compare
+
+
+def _covered(t2: float, width: int):
+    """Left points closer than ``t2`` to any right one."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [a for a, _ in _close_pairs(left, right, width, lambda d: d < t2)] if len(left) and len(right) else []
+        return left.select([GROUP, "point_id"]).take(pa.array(np.unique(np.concatenate([np.zeros(0, np.int64), *found]))))
+
+    return compare
+
+
+def _group_of(rows: pa.Table) -> int:
+    return rows.column(GROUP)[0].as_py() if len(rows) else 0
+
+
+def _survivors(centres: dict[int, np.ndarray], t2: float, width: int):
+    """Kernel: keep points that no new centre of their group covers."""
 
     def keep(batches):
         for b in batches:
             if b.num_rows == 0:
                 continue
             grp = b.column(GROUP).to_numpy(zero_copy_only=False)
-            prio = np.asarray(b.column("priority").to_pylist(), dtype=object)
             x = kernels.batch_matrix(b.column("features"), width)
-            mask = np.zeros(b.num_rows, dtype=bool)
+            mask = np.ones(b.num_rows, dtype=bool)
             for g in np.unique(grp):
+                c = centres.get(int(g))
                 idx = np.nonzero(grp == g)[0]
-                if int(g) not in cutoffs:
-                    mask[idx] = True
-                    continue
-                cut = cutoffs[int(g)]
-                if cut is None:
-                    continue
-                idx = idx[prio[idx] > cut]
-                c = centres[int(g)]
-                if len(idx) and len(c):
-                    ok = np.ones(len(idx), dtype=bool)
+                if c is not None:
                     for lo, hi in kernels.row_chunks(len(idx), len(c)):
-                        ok[lo:hi] = ~(kernels.distances(x[idx[lo:hi]], c) < t2).any(axis=1)
-                    idx = idx[ok]
-                mask[idx] = True
+                        mask[idx[lo:hi]] = ~(kernels.distances(x[idx[lo:hi]], c) < t2).any(axis=1)
             if mask.any():
                 yield b.filter(pa.array(mask))
 
     return keep
 
 
-def _member_kernel(chunk, t1, t2, width, cut):
-    """Kernel: memberships of each point against one chunk of centres.
-
-    ``chunk`` maps a group to (canopy ids, ranks, centre matrix) in rank order. With
-    ``cut`` the chunk holds all of the group's centres and the retiring rule is applied
-    here; without it, every candidate within ``t1`` is emitted with its rank and
-    whether it retires the point, for a later per-point cut.
-    """
-
-    def run(batches):
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            grp = b.column(GROUP).to_numpy(zero_copy_only=False)
-            pid = b.column("point_id").to_numpy(zero_copy_only=False)
-            x = kernels.batch_matrix(b.column("features"), width)
-            out_g, out_c, out_p, out_d, out_r, out_t = [], [], [], [], [], []
-            marked = b.column("_is_centre").to_numpy(zero_copy_only=False) if not cut else None
-            for g in np.unique(grp):
-                if int(g) not in chunk:
-                    continue
-                ids, ranks, cm = chunk[int(g)]
-                idx = np.nonzero(grp == g)[0]
-                is_centre = np.isin(pid[idx], ids) if cut else marked[idx].astype(bool)
-                # A centre's only row is its own canopy, marked with rank 0.
-                own = idx[is_centre & np.isin(pid[idx], ids)]
-                if len(own):
-                    out_g.append(np.full(len(own), g, dtype=np.int32))
-                    out_c.append(pid[own])
-                    out_p.append(pid[own])
-                    out_d.append(np.zeros(len(own)))
-                    out_r.append(np.zeros(len(own), dtype=np.int32))
-                    out_t.append(np.ones(len(own), dtype=bool))
-                rest = idx[~is_centre]
-                for lo, hi in kernels.row_chunks(len(rest), len(ids)):
-                    rows = rest[lo:hi]
-                    d = kernels.distances(x[rows], cm)
-                    retire = d < t2
-                    cand = d <= t1
-                    if cut:
-                        first = np.where(retire.any(axis=1), retire.argmax(axis=1), len(ids) - 1)
-                        cand &= np.arange(len(ids))[None, :] <= first[:, None]
-                    r_i, c_i = np.nonzero(cand)
-                    out_g.append(np.full(len(r_i), g, dtype=np.int32))
-                    out_c.append(ids[c_i])
-                    out_p.append(pid[rows[r_i]])
-                    out_d.append(d[r_i, c_i])
-                    out_r.append(ranks[c_i].astype(np.int32))
-                    out_t.append(retire[r_i, c_i])
-            if out_g:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_g), pa.int32()), pa.array(np.concatenate(out_c), pa.int64()),
-                     pa.array(np.concatenate(out_p), pa.int64()), pa.array(np.concatenate(out_d), pa.float64()),
-                     pa.array(np.concatenate(out_r), pa.int32()), pa.array(np.concatenate(out_t), pa.bool_())],
-                    names=[GROUP, "canopy_id", "point_id", "distance", "rank", "retires"])
-
-    return run
-
-
-_MEMBER_SCHEMA = f"{GROUP} int, canopy_id bigint, point_id bigint, distance double, rank int, retires boolean"
+_MEMBER_SCHEMA = f"{GROUP} int, canopy_id bigint, point_id bigint, distance double, priority string, retires boolean"
+
+
+def _member_kernel(t1: float, t2: float, width: int):
+    """Memberships of the left points in the canopies of the right centres, as far as these centres tell."""
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("priority")
+        point, canopy = left.column("point_id").to_numpy(), right.column("point_id").to_numpy()
+        x, c = (kernels.batch_matrix(t.column("features"), width) for t in (left, right))
+        rows, cols, apart, retires = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, bool)]
+        for lo, hi in kernels.row_chunks(len(x), len(c)) if len(c) else ():
+            d = kernels.distances(x[lo:hi], c)
+            near = d < t2
+            first = np.where(near.any(axis=1), near.argmax(axis=1), len(c) - 1)
+            member = (d <= t1) & (np.arange(len(c)) <= first[:, None])
+            # A centre belongs to its own canopy only.
+            at = np.flatnonzero(np.isin(point[lo:hi], canopy))
+            member[at] = point[lo:hi][at][:, None] == canopy
+            r, k = np.nonzero(member)
+            rows.append(r + lo)
+            cols.append(k)
+            apart.append(d[r, k])
+            retires.append(near[r, k])
+        rows, cols = np.concatenate(rows), np.concatenate(cols)
+        return pa.table({GROUP: pa.array(np.full(len(rows), _group_of(left)), pa.int32()), "canopy_id": canopy[cols],
+                         "point_id": point[rows], "distance": np.concatenate(apart),
+                         "priority": right.column("priority").take(pa.array(cols)).cast(pa.string()),
+                         "retires": np.concatenate(retires)})
+
+    return compare
 
 
 def canopy_members(points: DataFrame, centres: DataFrame, t1: float, t2: float, width: int) -> DataFrame:
-    """Memberships ``grp, canopy_id, point_id, distance`` of every point.
-
-    Centres are read to the driver in bounded chunks of ``BROADCAST_CELLS`` cells and
-    shipped to tasks; one chunk means one narrow pass with no shuffle.
-    """
+    """Memberships ``grp, canopy_id, point_id, distance`` of every point, by a distance join with the centres."""
     check_radii(t1, t2)
     pts = points.select(F.col(GROUP).cast("int").alias(GROUP), "point_id", "features")
-    n_centres = centres.count()
-    if n_centres == 0:
-        return pts.sparkSession.createDataFrame([], f"{GROUP} int, canopy_id bigint, point_id bigint, distance double")
-    per_chunk = max(1, BROADCAST_CELLS // max(1, width))
-    n_chunks = -(-n_centres // per_chunk)
-    ordered = centres.select(GROUP, "canopy_id", "rank", "center")
-    if n_chunks == 1:
-        chunk = _load_chunk(ordered.toPandas(), width)
-        return (pts.mapInArrow(_member_kernel(chunk, t1, t2, width, cut=True), _MEMBER_SCHEMA)
-                .select(GROUP, "canopy_id", "point_id", "distance"))
-    # Chunks by rank window, so each chunk is a contiguous slice of every group.
-    # Which points are centres, as a column, so every chunk knows without the full id list.
-    centre_ids = centres.select(GROUP, F.col("canopy_id").alias("point_id"), F.lit(True).alias("_is_centre"))
-    pts = pts.join(centre_ids, [GROUP, "point_id"], "left").fillna({"_is_centre": False})
-    parts = []
-    bounds = ordered.withColumn("_c", ((F.col("rank") - 1) / F.lit(per_chunk)).cast("int"))
-    for c in range(int(bounds.agg(F.max("_c")).first()[0]) + 1):
-        chunk = _load_chunk(bounds.where(F.col("_c") == c).toPandas(), width)
-        parts.append(pts.mapInArrow(_member_kernel(chunk, t1, t2, width, cut=False), _MEMBER_SCHEMA))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    w = Window.partitionBy(GROUP, "point_id")
-    first_retire = F.min(F.when(F.col("retires"), F.col("rank"))).over(w)
-    return (cands.withColumn("_limit", first_retire)
-            .where((F.col("rank") == 0) | (F.col("rank") <= F.col("_limit")))
-            .select(GROUP, "canopy_id", "point_id", "distance"))
-
-
-def _load_chunk(pdf: pd.DataFrame, width: int):
-    chunk = {}
-    for g, part in pdf.groupby(GROUP, sort=False):
-        part = part.sort_values("rank")
-        cm = np.asarray(part["center"].tolist(), dtype=np.float64).reshape(len(part), width)
-        chunk[int(g)] = (part["canopy_id"].to_numpy(np.int64), part["rank"].to_numpy(np.int32), cm)
-    return chunk
+    columns = [GROUP, "canopy_id", "point_id", "distance"]
+    if t2 == 0:
+        return pts.select(GROUP, F.col("point_id").alias("canopy_id"), "point_id", F.lit(0.0).alias("distance"))
+    right = centres.select(GROUP, F.col("canopy_id").alias("point_id"), "priority", F.col("center").alias("features"))
+    found, whole = in_range(pts, right, GROUP, t1, width, _member_kernel(t1, t2, width), _MEMBER_SCHEMA)
+    if whole:
+        return found.select(columns)
+    # Where a point met its centres in several blocks, the earliest retiring one of all ends its memberships.
+    own = Window.partitionBy(GROUP, "point_id")
+    return (found.withColumn("last", F.min(F.when(F.col("retires"), F.col("priority"))).over(own))
+            .withColumn("is_centre", F.max(F.col("canopy_id") == F.col("point_id")).over(own))
+            .where(F.when(F.col("is_centre"), F.col("canopy_id") == F.col("point_id")).otherwise(F.col("priority") <= F.col("last")))
+            .select(columns))
 
 
 @dataclass
 class Canopies:
-    """Global canopies: ``centers`` (canopy_id, priority, center_rank, center) and
-    ``members`` (canopy_id, point_id)."""
+    """Global canopies as written tables: ``centers`` (canopy_id, priority, center_rank, center), and the
+    ``points`` they were built from, each with the list of its ``canopies``."""
 
     centers: DataFrame
-    members: DataFrame
+    points: DataFrame
+
+    @property
+    def members(self) -> DataFrame:
+        """One row ``canopy_id, point_id`` per membership."""
+        return self.points.select(F.explode("canopies").alias("canopy_id"), "point_id")
+
+
+def open_canopies(spark: SparkSession, folder: str) -> Canopies:
+    """Canopies that ``merge_canopies`` wrote to ``folder``, in this or another application."""
+    return Canopies(*(spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in ("centers", "points")))
 
 
 def one_pass(points: DataFrame, t1: float, t2: float, width: int, group: Column | None = None):
@@ -323,25 +337,22 @@ def local_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards
 
 
 def merge_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards: int,
-                   shard_by: str = "point_id") -> Canopies:
+                   shard_by: str = "point_id", folder: str | None = None) -> Canopies:
     """Both levels: local canopies per shard, then a second pass over the local centres.
 
-    A global canopy's members are the union of the members of every local canopy whose
-    centre it absorbed in the second pass. The absorbed-centre table holds one row per
-    (global, local) centre pair, a small table, so it joins to the large local
-    membership table by broadcast; ``distinct`` then removes points reached twice.
+    A global canopy's members are the union of the members of every local canopy whose centre it absorbed in the
+    second pass. Both tables are written to ``folder``. Points keep their columns and carry their canopies with them,
+    so later jobs that need both read one table and join nothing.
     """
+    spark = points.sparkSession
     local_c, local_m = local_canopies(points, t1, t2, width, n_shards, shard_by)
     second_in = local_c.select(F.col("canopy_id").alias("point_id"), "priority", F.col("center").alias("features"))
     g_centres, g_members = one_pass(second_in, t1, t2, width)
-    absorbed = reliable(g_members.select(F.col("canopy_id").alias("global_id"), F.col("point_id").alias("local_id")))
-    local_pairs = local_m.select(F.col("canopy_id").alias("local_id"), "point_id")
-    joined = local_pairs.join(_small(absorbed), "local_id")
-    members = reliable(joined.select(F.col("global_id").alias("canopy_id"), "point_id").distinct())
-    centers = reliable(g_centres.select("canopy_id", "priority", F.col("rank").alias("center_rank"), "center"))
-    return Canopies(centers=centers, members=members)
-
-
-def _small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when its row count proves it small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    absorbed = g_members.select(F.col("canopy_id").alias("global_id"), F.col("point_id").alias("local_id"))
+    canopies = (local_m.select(F.col("canopy_id").alias("local_id"), "point_id").join(absorbed, "local_id")
+                .groupBy("point_id").agg(F.collect_set("global_id").alias("canopies")))
+    out = (folder or scratch_path(spark, "canopies")).rstrip("/")
+    points.join(canopies, "point_id").write.parquet(f"{out}/points")
+    (g_centres.select("canopy_id", "priority", F.col("rank").alias("center_rank"), "center")
+     .write.parquet(f"{out}/centers"))
+    return open_canopies(spark, out)

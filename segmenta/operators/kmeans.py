@@ -4,8 +4,7 @@ A pass assigns each point to the *first* k-means centre that shares a canopy wit
 (a centre shares a canopy when its vector equals a member point), or else to the
 nearest of all k centres; each centre then moves to the weighted mean of its points.
 Updated centres are means, so they rarely equal a data point again, and later passes
-usually become plain Lloyd passes; the lookup joins are skipped when no centre is
-anchored.
+usually become plain Lloyd passes; the lookup is skipped when no centre is anchored.
 
 Only the k centres ever reach the driver. Each pass is one hash aggregate over the
 persisted points with the centres as one literal array, so the generated code is
@@ -18,11 +17,12 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import distance_to_cluster, elementwise, nearest
+from segmenta.functions.vectors import distance_to_cluster, elementwise, nearest, vector_literal
 from segmenta.operators.canopy import Canopies, check_radii
+from segmenta.session import read_if_written
 
 NO_CANOPY = -1
 
@@ -57,57 +57,29 @@ def centers_list(centers: DataFrame) -> list[list[float]]:
     return out
 
 
-def canopy_lookup(points: DataFrame, members: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """``point_id, lookup``: the lowest cluster anchored in a canopy the point is in, else -1.
+def canopy_lookup(points: DataFrame, centers: list[list[float]]) -> Column:
+    """The lowest cluster whose centre shares a canopy with the row's ``canopies``, else -1.
 
-    Anchors are the (at most k) points equal to a centre, found by one filter. The
-    anchored canopies with their lowest cluster form a small table, broadcast into the
-    membership table; a per-point minimum gives the lookup.
+    Points equal to a centre anchor it in their canopies. There are at most k such points, found by one filter, and
+    their canopies become constants of the expression, so looking up joins nothing.
     """
-    anchored = anchored_canopies(points, members, centers)
-    if anchored is None:
-        return points.select("point_id", F.lit(NO_CANOPY).alias("lookup"))
-    hits = (members.join(F.broadcast(anchored), "canopy_id")
-            .groupBy("point_id").agg(F.min("cluster").alias("lookup")))
-    return (points.select("point_id").join(hits, "point_id", "left")
-            .select("point_id", F.coalesce("lookup", F.lit(NO_CANOPY)).cast("int").alias("lookup")))
-
-
-def anchored_canopies(points: DataFrame, members: DataFrame, centers: list[list[float]]) -> DataFrame | None:
-    """``canopy_id, cluster`` for canopies holding a point equal to a centre, or None."""
-    lits = [F.array(*[F.lit(float(v)) for v in c]) for c in centers]
-    cond = None
-    for lit in lits:
-        cond = (F.col("features") == lit) if cond is None else cond | (F.col("features") == lit)
-    anchors = points.where(cond).select("point_id", "features").collect()
-    if not anchors:
-        return None
-    rows = []
-    for a in anchors:
-        vec = [float(v) for v in a["features"]]
-        clusters = [j for j, c in enumerate(centers) if c == vec]
-        if clusters:
-            rows.append((a["point_id"], min(clusters)))
-    if not rows:
-        return None
-    spark = points.sparkSession
-    anchor_df = spark.createDataFrame(rows, "point_id bigint, cluster int")
-    return (members.join(F.broadcast(anchor_df), "point_id")
-            .groupBy("canopy_id").agg(F.min("cluster").alias("cluster")))
+    equal = [F.col("features") == vector_literal(c) for c in centers]
+    found = points.where(F.array_contains(F.array(*equal), True)).select("features", "canopies").collect()
+    canopies = {tuple(map(float, r["features"])): r["canopies"] for r in found}
+    hits = [F.when(F.arrays_overlap("canopies", F.array(*[F.lit(int(i)) for i in own]).cast("array<bigint>")), F.lit(j))
+            for j, c in enumerate(centers) if (own := canopies.get(tuple(map(float, c))))]
+    return F.coalesce(*hits, F.lit(NO_CANOPY)).cast("int")
 
 
-def assign_points(points: DataFrame, centers: list[list[float]], lookup: DataFrame | None) -> DataFrame:
+def assign_points(points: DataFrame, centers: list[list[float]], lookup: Column | None) -> DataFrame:
     """``point_id, cluster, distance, via_canopy, weight, nearest_cluster, nearest_distance``.
 
     The canopy centre wins when there is one, even if another is nearer.
     """
     near = nearest("features", centers, unroll=False)
-    base = points.select("point_id", "features", "weight", near.alias("_n"))
-    if lookup is not None:
-        base = base.join(lookup, "point_id", "left")
-    else:
-        base = base.withColumn("lookup", F.lit(NO_CANOPY))
-    via = F.coalesce(F.col("lookup"), F.lit(NO_CANOPY)) >= 0
+    base = points.select("point_id", "features", "weight", near.alias("_n"),
+                         (F.lit(NO_CANOPY) if lookup is None else lookup).alias("lookup"))
+    via = F.col("lookup") >= 0
     cluster = F.when(via, F.col("lookup")).otherwise(F.col("_n.cluster")).cast("int")
     to_lookup = distance_to_cluster("features", F.col("lookup"), centers, unroll=False)
     dist = F.when(via, to_lookup).otherwise(F.col("_n.distance"))
@@ -147,20 +119,20 @@ class PassResult:
         return float(sum(self.moved))
 
 
-def lloyd_pass(points: DataFrame, members: DataFrame | None, centers: list[list[float]], width: int,
+def lloyd_pass(points: DataFrame, centers: list[list[float]], width: int, use_canopies: bool = False,
                from_points: bool = False) -> PassResult:
     """One assignment-and-update pass; an empty cluster keeps its centre.
 
-    Canopies matter only while a centre equals a point. Unless the centres are known to be drawn
+    With ``use_canopies`` the points carry their ``canopies``. They matter only while a centre equals a point. Unless the centres are known to be drawn
     ``from_points``, the pass first runs without canopies, as one scan that also reports the smallest
     distance; the lookup follows only when that distance is zero.
     """
-    def totals_of(lookup: DataFrame | None) -> dict:
+    def totals_of(lookup: Column | None) -> dict:
         return {r["cluster"]: r for r in cluster_totals(assign_points(points, centers, lookup), width).collect()}
 
-    totals = None if members is not None and from_points else totals_of(None)
-    if members is not None and (totals is None or any(r["least_distance"] == 0 for r in totals.values())):
-        totals = totals_of(canopy_lookup(points, members, centers))
+    totals = None if use_canopies and from_points else totals_of(None)
+    if use_canopies and (totals is None or any(r["least_distance"] == 0 for r in totals.values())):
+        totals = totals_of(canopy_lookup(points, centers))
     new, counts, moved = [], [], []
     cost = via = nn = 0
     for j, old in enumerate(centers):
@@ -227,7 +199,8 @@ def fit(points: DataFrame, canopies: Canopies | None, start: list[list[float]],
     every pass and an existing state is resumed from its last pass. ``stop_after``
     ends this call after that many passes in total, as an interruption would.
     """
-    members = canopies.members if canopies is not None else None
+    if canopies is not None:
+        points = canopies.points
     centers = [list(c) for c in start]
     sizes = [0] * len(centers)
     movement = math.inf
@@ -241,7 +214,7 @@ def fit(points: DataFrame, canopies: Canopies | None, start: list[list[float]],
     while done < max_iterations and movement >= epsilon:
         if stop_after is not None and done >= stop_after:
             break
-        res = lloyd_pass(points, members, centers, width, from_points=done == 0)
+        res = lloyd_pass(points, centers, width, canopies is not None, from_points=done == 0)
         done += 1
         centers, sizes, movement = res.new, res.counts, res.movement
         history.append({"pass": done, "movement": movement, "cost": res.cost,
@@ -254,25 +227,20 @@ def fit(points: DataFrame, canopies: Canopies | None, start: list[list[float]],
 
 
 def save_state(spark: SparkSession, state_dir: str, state: dict) -> None:
-    """Write one pass's state as its own small table under ``state_dir``.
+    """Add one pass's state to the table ``passes`` under ``state_dir``.
 
     Written through Spark, so the folder can be any shared file system; a pass's
-    table is complete before the next pass starts.
+    row is complete before the next pass starts.
     """
     body = dict(state)
     body["movement"] = None if math.isinf(body["movement"]) else body["movement"]
     frame = spark.createDataFrame([(int(state["pass"]), json.dumps(body))], "pass_no int, body string")
-    frame.coalesce(1).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/pass_no={state['pass']:06d}")
+    frame.coalesce(1).write.mode("append").parquet(f"{state_dir.rstrip('/')}/passes")
 
 
 def load_state(spark: SparkSession, state_dir: str) -> dict | None:
     """The state saved by the last completed pass, or None when nothing was saved."""
-    try:
-        rows = spark.read.parquet(state_dir).orderBy(F.col("pass_no").desc()).limit(1).collect()
-    except Exception as err:  # a missing folder means a fresh start
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    rows = read_if_written(spark, f"{state_dir.rstrip('/')}/passes", "pass_no int, body string").orderBy(F.col("pass_no").desc()).limit(1).collect()
     if not rows:
         return None
     state = json.loads(rows[0]["body"])
@@ -280,6 +248,13 @@ def load_state(spark: SparkSession, state_dir: str) -> dict | None:
     return state
 
 
+def write_model(model: Model, spark: SparkSession, folder: str) -> str:
+    """Write the model's tables ``model`` (final centres) and ``history`` (its passes) under ``folder``."""
+    model.centers_frame(spark).coalesce(1).write.parquet(f"{folder}/model")
+    model.history_frame(spark).coalesce(1).write.parquet(f"{folder}/history")
+    return folder
+
+
 def squared_cost(points: DataFrame, centers: list[list[float]]) -> DataFrame:
     """One row: weighted sum of squared distances to the nearest centre, and the weight."""
     near = nearest("features", centers)

@@ -187,9 +187,9 @@ def segment_customers(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     out = (output_dir or scratch_path(spark, "customer-segmentation")).rstrip("/")
     fv, vectors, model = segmentation(spark, tables_dir)
-    fv.left_out.coalesce(1).write.mode("overwrite").parquet(f"{out}/left_out")
-    model.centers_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/centers")
-    M.score(vectors, model.centers, ["customer_id"]).write.mode("overwrite").parquet(f"{out}/segments")
+    fv.left_out.coalesce(1).write.parquet(f"{out}/left_out")
+    model.centers_frame(spark).coalesce(1).write.parquet(f"{out}/centers")
+    M.score(vectors, model.centers, ["customer_id"]).write.parquet(f"{out}/segments")
     return spark.read.parquet(f"{out}/segments")
 
 

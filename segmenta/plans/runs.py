@@ -107,9 +107,9 @@ def run_requested_trainings(spark: SparkSession, tables_dir: str, output_dir: st
                                     "run_id bigint, outcome string, error string")
     (status.join(results, "run_id", "left")
      .withColumn("outcome", F.coalesce(F.col("outcome"), F.lit("not_run")))
-     .coalesce(1).write.mode("overwrite").parquet(f"{out}/status"))
+     .coalesce(1).write.parquet(f"{out}/status"))
     (spark.createDataFrame(centres, "run_id bigint, " + _CENTERS_SCHEMA)
-     .coalesce(1).write.mode("overwrite").parquet(f"{out}/centers"))
+     .coalesce(1).write.parquet(f"{out}/centers"))
     return spark.read.parquet(f"{out}/centers")
 
 
@@ -140,19 +140,17 @@ def export_training(spark: SparkSession, lines_path: str, output_dir: str, datas
     _check_export_params(dataset, k, t1, t2, max_iterations, epsilon, seed, n_shards)
     out = output_dir.rstrip("/")
     lines = spark.read.schema(LINE_SCHEMA).parquet(lines_path).where(F.col("dataset") == dataset)
-    L.quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    L.quarantine(lines).write.parquet(f"{out}/quarantine")
     pts = P.distinct_points(L.training_lines(lines)).select("point_id", "features", "weight")
-    pts.repartition(default_partitions(spark), "point_id").write.mode("overwrite").parquet(f"{out}/points")
+    pts.repartition(default_partitions(spark), "point_id").write.parquet(f"{out}/points")
     points = spark.read.parquet(f"{out}/points")
     width = L.FEATURE_WIDTHS[dataset]
     start = K.centers_list(K.sample_centers(points, k, seed))
     cans = C.merge_canopies(points.withColumn("priority", C.priority(seed)), t1, t2, width, n_shards)
-    cans.centers.write.mode("overwrite").parquet(f"{out}/canopy_centers")
-    cans.members.write.mode("overwrite").parquet(f"{out}/canopy_members")
-    members = spark.read.parquet(f"{out}/canopy_members")
-    model = K.fit(points, C.Canopies(spark.read.parquet(f"{out}/canopy_centers"), members), start, width,
-                  max_iterations, epsilon)
-    model.centers_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{out}/centers")
+    cans.centers.write.parquet(f"{out}/canopy_centers")
+    cans.members.write.parquet(f"{out}/canopy_members")
+    model = K.fit(points, cans, start, width, max_iterations, epsilon)
+    model.centers_frame(spark).coalesce(1).write.parquet(f"{out}/centers")
     return spark.read.parquet(f"{out}/centers")
 
 

@@ -7,7 +7,9 @@ report reuses them.
 
 from __future__ import annotations
 
+import json
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from segmenta.functions.vectors import euclidean, nearest, zero_normalised
 from segmenta.operators import canopy as C
 from segmenta.operators import kmeans as K
 from segmenta.operators import points as P
-from segmenta.session import read_table, reliable, scratch_path
+from segmenta.session import read_if_written, read_table, reliable, scratch_path
 from segmenta.sources import lines as L
 
 # Default training parameters of the feed jobs.
@@ -139,15 +141,51 @@ def _start(f: Feed, k: int, seed: int) -> list[list[float]]:
 def train(spark: SparkSession, tables_dir: str, dataset: str = "profile_core", k: int = 6, t1: float = 900.0,
           t2: float = 400.0, max_iterations: int = 10, epsilon: float = 1e-4, seed: int = 42, n_shards: int = 8,
           use_canopies: bool = True, state_dir: str | None = None, stop_after: int | None = None) -> K.Model:
-    """Canopy-assisted k-means on a feed; parameters are checked before any data is read."""
+    """Canopy-assisted k-means on a feed; parameters are checked before any data is read.
+
+    With ``state_dir`` the run is saved there: its points and canopies once, its centres after every pass. The same call in
+    any later application goes on from the last saved pass. It fails when the folder holds a run on other lines or
+    with other parameters.
+    """
     K.check_training(k, t1, t2, use_canopies)
     if dataset not in L.FEATURE_WIDTHS:
         raise ValueError(f"unknown feed {dataset!r}")
+    if state_dir is not None:
+        cans, start = saved_run(spark, tables_dir, dataset, k, t1, t2, seed, n_shards, use_canopies, state_dir.rstrip("/"))
+        return K.fit(cans.points, cans if use_canopies else None, start, L.FEATURE_WIDTHS[dataset], max_iterations, epsilon,
+                     state_dir=state_dir, stop_after=stop_after)
     f = feed(spark, tables_dir, dataset)
     start = _start(f, k, seed)
     cans = canopies(spark, tables_dir, dataset, t1, t2, seed, n_shards) if use_canopies else None
-    return K.fit(f.points, cans, start, f.width, max_iterations, epsilon, state_dir=state_dir,
-                 stop_after=stop_after)
+    return K.fit(f.points, cans, start, f.width, max_iterations, epsilon, stop_after=stop_after)
+
+
+def saved_run(spark: SparkSession, tables_dir: str, dataset: str, k: int, t1: float, t2: float, seed: int, n_shards: int,
+              use_canopies: bool, state_dir: str) -> tuple[C.Canopies, list[list[float]]]:
+    """Points, canopies and starting centres of the run saved in ``state_dir``, saving them first if there are none.
+
+    The table ``run`` is written last: it names the folder of the others and what they were made from. An attempt that
+    was lost before that leaves a folder that nothing refers to.
+    """
+    lines = read_table(spark, tables_dir, "vector_lines").where(F.col("dataset") == dataset)
+    content = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64("line_id", "file_name", "line_no", "line").cast("decimal(38,0)"))).first()
+    source = json.dumps([dataset, k, t1, t2, seed, n_shards, use_canopies, *map(str, content)])
+    saved = read_if_written(spark, f"{state_dir}/run", "source string, folder string, start array<array<double>>").first()
+    if saved is None:
+        f = feed(spark, tables_dir, dataset)
+        folder, start = f"canopies-{uuid.uuid4().hex[:12]}", _start(f, k, seed)
+        if use_canopies:
+            C.merge_canopies(points_with_priority(f, seed), t1, t2, f.width, n_shards, folder=f"{state_dir}/{folder}")
+        else:
+            f.points.write.parquet(f"{state_dir}/{folder}/points")
+            f.points.limit(0).write.parquet(f"{state_dir}/{folder}/centers")
+        (spark.createDataFrame([(source, folder, start)], "source string, folder string, start array<array<double>>")
+         .coalesce(1).write.parquet(f"{state_dir}/run"))
+    elif saved["source"] != source:
+        raise ValueError(f"{state_dir} holds a run on other lines or with other parameters")
+    else:
+        folder, start = saved["folder"], [list(c) for c in saved["start"]]
+    return C.open_canopies(spark, f"{state_dir}/{folder}"), start
 
 
 def train_vectors(vectors: DataFrame, k: int, t1: float, t2: float, max_iterations: int = 10, epsilon: float = 1e-4,
@@ -202,16 +240,21 @@ def _default_canopies(spark: SparkSession, tables_dir: str) -> C.Canopies:
 
 
 def merge_canopies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Global canopies: memberships with the centre's rank."""
-    cans = _default_canopies(spark, tables_dir)
-    return cans.members.join(C._small(cans.centers.select("canopy_id", "center_rank")), "canopy_id")
+    """Global canopies: the written table of memberships with the centre's rank.
+
+    The centres with their vectors are written beside it, as ``centers``.
+    """
+    d, out = DEFAULTS, scratch_path(spark, "feed-canopies")
+    f = feed(spark, tables_dir, d["dataset"])
+    cans = C.merge_canopies(points_with_priority(f, d["seed"]), d["t1"], d["t2"], f.width, d["n_shards"], folder=out)
+    cans.members.join(cans.centers.select("canopy_id", "center_rank"), "canopy_id").write.parquet(f"{out}/members")
+    return spark.read.parquet(f"{out}/members")
 
 
 def canopy_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of each global canopy in points and in lines."""
-    f = feed(spark, tables_dir, DEFAULTS["dataset"])
     cans = _default_canopies(spark, tables_dir)
-    sizes = (cans.members.join(f.points.select("point_id", "weight"), "point_id")
+    sizes = (cans.points.select(F.explode("canopies").alias("canopy_id"), "weight")
              .groupBy("canopy_id").agg(F.count(F.lit(1)).alias("members"), F.sum("weight").alias("member_weight")))
     return (cans.centers.join(sizes, "canopy_id")
             .select("canopy_id", "center_rank", "center", "members", "member_weight"))
@@ -219,11 +262,8 @@ def canopy_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canopy_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many points (and lines) belong to one, two or more global canopies."""
-    f = feed(spark, tables_dir, DEFAULTS["dataset"])
-    cans = _default_canopies(spark, tables_dir)
-    per_point = cans.members.groupBy("point_id").agg(F.count(F.lit(1)).cast("int").alias("canopies"))
-    return (per_point.join(f.points.select("point_id", "weight"), "point_id")
-            .groupBy("canopies").agg(F.count(F.lit(1)).alias("points"), F.sum("weight").alias("weight")))
+    return (_default_canopies(spark, tables_dir).points.groupBy(F.size("canopies").alias("canopies"))
+            .agg(F.count(F.lit(1)).alias("points"), F.sum("weight").alias("weight")))
 
 
 def canopy_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,11 +282,10 @@ def canopy_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canopy_member_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest member distance of each global canopy, and members beyond t1."""
-    f = feed(spark, tables_dir, DEFAULTS["dataset"])
     cans = _default_canopies(spark, tables_dir)
     t1 = DEFAULTS["t1"]
-    centres = C._small(cans.centers.select("canopy_id", "center"))
-    d = (cans.members.join(f.points.select("point_id", "features"), "point_id").join(centres, "canopy_id")
+    d = (cans.points.select(F.explode("canopies").alias("canopy_id"), "features")
+         .join(cans.centers.select("canopy_id", "center"), "canopy_id")
          .select("canopy_id", euclidean("features", "center").alias("d")))
     return (d.groupBy("canopy_id").agg(F.max("d").alias("max_distance"),
                                        F.count(F.when(F.col("d") > t1, 1)).alias("beyond_t1"))
@@ -303,20 +342,18 @@ def sample_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _first_pass_inputs(spark: SparkSession, tables_dir: str):
     f = feed(spark, tables_dir, DEFAULTS["dataset"])
-    cans = _default_canopies(spark, tables_dir)
-    start = _start(f, DEFAULTS["k"], DEFAULTS["seed"])
-    return f, cans, start
+    return _default_canopies(spark, tables_dir).points, _start(f, DEFAULTS["k"], DEFAULTS["seed"])
 
 
 def canopy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First centre sharing a canopy with each point, for the starting centres."""
-    f, cans, start = _first_pass_inputs(spark, tables_dir)
-    return K.canopy_lookup(f.points, cans.members, start)
+    points, start = _first_pass_inputs(spark, tables_dir)
+    return points.select("point_id", K.canopy_lookup(points, start).alias("lookup"))
 
 
 def _first_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f, cans, start = _first_pass_inputs(spark, tables_dir)
-    return K.assign_points(f.points, start, K.canopy_lookup(f.points, cans.members, start))
+    points, start = _first_pass_inputs(spark, tables_dir)
+    return K.assign_points(points, start, K.canopy_lookup(points, start))
 
 
 def assign_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,8 +369,8 @@ def cluster_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lloyd_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One k-means pass from the starting centres."""
-    f, cans, start = _first_pass_inputs(spark, tables_dir)
-    res = K.lloyd_pass(f.points, cans.members, start, f.width)
+    points, start = _first_pass_inputs(spark, tables_dir)
+    res = K.lloyd_pass(points, start, len(start[0]), use_canopies=True)
     rows = [(j, res.old[j], res.new[j], res.counts[j], res.moved[j]) for j in range(len(start))]
     return spark.createDataFrame(rows, "cluster int, old_center array<double>, new_center array<double>, "
                                        "count bigint, moved double")
@@ -347,13 +384,15 @@ def assignment_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_canopy_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final centres of canopy k-means on profile_core with the default parameters."""
-    return train(spark, tables_dir, **DEFAULTS).centers_frame(spark)
+    """The written table of final centres of canopy k-means on profile_core with the default parameters."""
+    folder = K.write_model(train(spark, tables_dir, **DEFAULTS), spark, scratch_path(spark, "training"))
+    return spark.read.parquet(f"{folder}/model")
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-pass movement, cost and shortcut counts of the default training."""
-    return train(spark, tables_dir, **DEFAULTS).history_frame(spark)
+    """Per-pass movement, cost and shortcut counts of the default training, written beside its model."""
+    folder = K.write_model(train(spark, tables_dir, **DEFAULTS), spark, scratch_path(spark, "training"))
+    return spark.read.parquet(f"{folder}/history")
 
 
 def canopy_shortcut_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,10 +404,9 @@ def canopy_shortcut_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canopy_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far canopies and clusters agree: the share of each canopy's lines that fall into one cluster."""
-    f = feed(spark, tables_dir, DEFAULTS["dataset"])
     cans = _default_canopies(spark, tables_dir)
-    labelled = train(spark, tables_dir, **DEFAULTS).predict(f.points).select("point_id", "cluster", "weight")
-    per_cluster = (cans.members.join(labelled, "point_id").groupBy("canopy_id", "cluster")
+    labelled = train(spark, tables_dir, **DEFAULTS).predict(cans.points)
+    per_cluster = (labelled.select(F.explode("canopies").alias("canopy_id"), "cluster", "weight").groupBy("canopy_id", "cluster")
                    .agg(F.sum("weight").alias("lines")))
     most = F.max(F.struct("lines", (-F.col("cluster")).alias("cluster")))
     return (per_cluster.groupBy("canopy_id")

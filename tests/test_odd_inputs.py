@@ -75,12 +75,12 @@ def test_stored_models_keep_their_cluster_numbers(spark):
 
 
 def test_a_pass_without_anchored_centres_skips_the_lookup(spark, monkeypatch):
-    points = spark.createDataFrame([(i, [float(i), 0.0], 1) for i in range(6)], "point_id long, features array<double>, weight long")
-    members = spark.createDataFrame([(0, i) for i in range(6)], "canopy_id long, point_id long")
+    points = spark.createDataFrame([(i, [float(i), 0.0], 1, [0]) for i in range(6)],
+                                   "point_id long, features array<double>, weight long, canopies array<long>")
     calls = []
     lookup = K.canopy_lookup
     monkeypatch.setattr(K, "canopy_lookup", lambda *a: calls.append(a) or lookup(*a))
-    K.lloyd_pass(points, members, [[0.5, 0.0], [4.5, 0.0]], 2)
+    K.lloyd_pass(points, [[0.5, 0.0], [4.5, 0.0]], 2, use_canopies=True)
     assert not calls
-    assert K.lloyd_pass(points, members, [[0.5, 0.0], [4.0, 0.0]], 2).counts == [0, 6]
+    assert K.lloyd_pass(points, [[0.5, 0.0], [4.0, 0.0]], 2, use_canopies=True).counts == [0, 6]
     assert len(calls) == 1
