@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import elementwise, euclidean, zero_normalised
@@ -63,21 +63,16 @@ def top_repeated(points: DataFrame, n: int = 10) -> DataFrame:
                     (F.col("weight") / F.col("total")).alias("share")))
 
 
-def weighted_centroid(points: DataFrame, keys: list[str], width: int, weight: str | None = None) -> DataFrame:
-    """Element-wise (weighted) mean of ``features`` per group of ``keys``.
+def weighted_centroid(groups: GroupedData, width: int, weight: str | None = None, *more: Column) -> DataFrame:
+    """Element-wise (weighted) mean ``centroid`` of each group's ``features``, with its ``rows`` and ``weight``.
 
-    One hash aggregate with a sum per dimension, combined map-side.
+    One hash aggregate with a sum per dimension, combined map-side. Groups can differ in width, up to ``width``:
+    elements that a group's vectors lack are left off its mean.
     """
-    if weight is None:
-        sums = elementwise(F.sum, "features", width)
-        count = F.count(F.lit(1))
-    else:
-        sums = elementwise(F.sum, "features", width, weight)
-        count = F.sum(weight)
-    aggs = [s.alias(f"_s{i}") for i, s in enumerate(sums)] + [count.alias("_n")]
-    grouped = points.groupBy(*keys).agg(*aggs)
-    centroid = F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(width)])
-    return grouped.select(*keys, centroid.alias("centroid"), F.col("_n").alias("_n"))
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    sums = F.array(*elementwise(F.sum, "features", width, weight))
+    return (groups.agg(sums.alias("centroid"), total.alias("weight"), F.count(F.lit(1)).alias("rows"), *more)
+            .withColumn("centroid", F.transform(F.array_compact("centroid"), lambda s: s / F.col("weight"))))
 
 
 def dense_index(points: DataFrame) -> DataFrame:

@@ -78,8 +78,14 @@ def _levels(spark: SparkSession, tables_dir: str, catalog: str = DEFAULT_CATALOG
 
 
 def categorical_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct values of each flattened attribute with their indicator column names."""
-    return _levels(spark, tables_dir)[1]
+    """Distinct values of each flattened attribute with their indicator column names.
+
+    The job fails when two values of one attribute would share a column.
+    """
+    levels = _levels(spark, tables_dir)[1]
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("attribute", "column_name"))
+    name = F.when(sharing > 1, F.raise_error(F.concat(F.lit("several levels share the column "), "column_name"))).otherwise(F.col("column_name"))
+    return levels.withColumn("column_name", name.cast("string"))
 
 
 def flatten_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +116,14 @@ def _vectors(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -
 
 
 def customer_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete customer vectors: numeric attributes, then level indicators."""
-    return _vectors(spark, tables_dir).vectors
+    """Complete customer vectors: numeric attributes, then level indicators.
+
+    Written as the table ``vectors``, beside ``left_out``: the number of rows left out for missing or non-finite values.
+    """
+    out, found = scratch_path(spark, "customer-vectors"), _vectors(spark, tables_dir)
+    found.left_out.coalesce(1).write.parquet(f"{out}/left_out")
+    found.vectors.write.parquet(f"{out}/vectors")
+    return spark.read.parquet(f"{out}/vectors")
 
 
 def approx_attribute_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

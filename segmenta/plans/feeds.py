@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import euclidean, zero_normalised
 from segmenta.operators import points as P
-from segmenta.session import read_table
+from segmenta.session import reliable, written
 from segmenta.sources import lines as L
 from segmenta.sources.lines import FEATURE_WIDTHS
 
 
 def vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "vector_lines")
+    return spark.read.schema(L.LINE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/vector_lines.parquet")
 
 
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,13 +27,13 @@ def read_keyed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_vector_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected line with its first reason."""
-    return L.quarantine(vector_lines(spark, tables_dir))
+    """The written table of every rejected line with its first reason."""
+    return written(L.quarantine(vector_lines(spark, tables_dir)), "quarantine")
 
 
 def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per physical line, kept from its first delivery."""
-    return L.dedupe_deliveries(vector_lines(spark, tables_dir))
+    """The written table of physical lines, each kept from its first delivery."""
+    return written(L.dedupe_deliveries(vector_lines(spark, tables_dir)), "delivered-once")
 
 
 def distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,31 +57,10 @@ def approx_distinct_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
-def _centroids(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Element-wise mean per group, for every feed width at once (one aggregate)."""
-    parts = []
-    for feed, width in FEATURE_WIDTHS.items():
-        part = lines.where(F.col("dataset") == feed)
-        parts.append(P.weighted_centroid(part, keys, width))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def feed_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean vector of each feed over its valid, once-delivered lines."""
-    pts = distinct_points(spark, tables_dir)
-    parts = []
-    for feed, width in FEATURE_WIDTHS.items():
-        part = pts.where(F.col("dataset") == feed)
-        c = P.weighted_centroid(part, ["dataset"], width, "weight")
-        n = part.groupBy("dataset").agg(F.count(F.lit(1)).alias("points"))
-        parts.append(c.join(n, "dataset").select("dataset", "centroid", "points", F.col("_n").alias("lines")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (P.weighted_centroid(distinct_points(spark, tables_dir).groupBy("dataset"), max(FEATURE_WIDTHS.values()), "weight")
+            .select("dataset", "centroid", F.col("rows").alias("points"), F.col("weight").alias("lines")))
 
 
 def export_day(file_name) -> F.Column:
@@ -91,15 +70,22 @@ def export_day(file_name) -> F.Column:
 def file_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean vector of each export file's valid, once-delivered lines."""
     lines = L.training_lines(vector_lines(spark, tables_dir), extra=("file_name",))
-    return (_centroids(lines, ["dataset", "file_name"])
+    return (P.weighted_centroid(lines.groupBy("dataset", "file_name"), max(FEATURE_WIDTHS.values()))
             .select("dataset", "file_name", export_day(F.col("file_name")).alias("export_day"), "centroid",
-                    F.col("_n").alias("lines")))
+                    F.col("rows").alias("lines")))
 
 
 def centroid_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distance of each file's centroid from its feed's centroid, ranked within the feed."""
-    files = file_centroids(spark, tables_dir)
-    feeds = feed_centroid(spark, tables_dir).select("dataset", F.col("centroid").alias("feed_centroid"))
+    """Distance of each file's centroid from its feed's centroid, ranked within the feed.
+
+    Both kinds of mean come from one aggregate, so the lines are read and parsed once.
+    """
+    lines = L.training_lines(vector_lines(spark, tables_dir), extra=("file_name",))
+    levels = lines.groupingSets([["dataset", "file_name"], ["dataset"]], "dataset", "file_name")
+    means = reliable(P.weighted_centroid(levels, max(FEATURE_WIDTHS.values()), None, F.grouping("file_name").alias("whole_feed")))
+    feeds = means.where("whole_feed = 1").select("dataset", F.col("centroid").alias("feed_centroid"))
+    files = means.where("whole_feed = 0").select("dataset", "file_name", export_day(F.col("file_name")).alias("export_day"),
+                                                 F.col("rows").alias("lines"), "centroid")
     drift = files.join(F.broadcast(feeds), "dataset").withColumn("drift", euclidean("centroid", "feed_centroid"))
     w = Window.partitionBy("dataset").orderBy(F.col("drift").desc(), F.col("file_name"))
     return drift.select("dataset", "file_name", "export_day", "lines", "drift",

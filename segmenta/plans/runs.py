@@ -20,10 +20,6 @@ from segmenta.plans.training import all_points, in_parallel, train
 from segmenta.session import default_partitions, read_table, reliable, scratch_path
 from segmenta.sources import lines as L
 
-# Columns of the stored export lines, read with this schema instead of inferring it.
-LINE_SCHEMA = ("line_id bigint, dataset string, file_name string, line_no bigint, line string, "
-               "exported_at timestamp")
-
 # Status checks of a requested run, in the order they are applied.
 RUN_CHECKS = ("unknown_feed", "bad_k", "bad_t2", "t1_not_above_t2", "bad_iterations", "bad_epsilon",
               "bad_shards", "bad_seed", "k_above_points")
@@ -139,7 +135,7 @@ def export_training(spark: SparkSession, lines_path: str, output_dir: str, datas
     """
     _check_export_params(dataset, k, t1, t2, max_iterations, epsilon, seed, n_shards)
     out = output_dir.rstrip("/")
-    lines = spark.read.schema(LINE_SCHEMA).parquet(lines_path).where(F.col("dataset") == dataset)
+    lines = spark.read.schema(L.LINE_SCHEMA).parquet(lines_path).where(F.col("dataset") == dataset)
     L.quarantine(lines).write.parquet(f"{out}/quarantine")
     pts = P.distinct_points(L.training_lines(lines)).select("point_id", "features", "weight")
     pts.repartition(default_partitions(spark), "point_id").write.parquet(f"{out}/points")

@@ -188,6 +188,16 @@ def saved_run(spark: SparkSession, tables_dir: str, dataset: str, k: int, t1: fl
     return C.open_canopies(spark, f"{state_dir}/{folder}"), start
 
 
+def train_points(points: DataFrame, k: int, t1: float, t2: float, max_iterations: int = 10, epsilon: float = 1e-4,
+                 seed: int = 42, n_shards: int = 8) -> K.Model:
+    """Canopy-assisted k-means on distinct points ``point_id, features, weight`` of one width."""
+    K.check_training(k, t1, t2)
+    width = P.feature_width(points)
+    start = K.centers_list(K.sample_centers(points, k, seed))
+    cans = C.merge_canopies(points.withColumn("priority", C.priority(seed)), t1, t2, width, n_shards)
+    return K.fit(points, cans, start, width, max_iterations, epsilon)
+
+
 def train_vectors(vectors: DataFrame, k: int, t1: float, t2: float, max_iterations: int = 10, epsilon: float = 1e-4,
                   seed: int = 42, n_shards: int = 8) -> K.Model:
     """Canopy-assisted k-means on any table of ``id, features``, whatever the vectors' one width.

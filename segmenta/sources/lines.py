@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Columns of the stored export lines, read with this schema instead of inferring it.
+LINE_SCHEMA = ("line_id bigint, dataset string, file_name string, line_no bigint, line string, "
+               "exported_at timestamp")
+
 # Fields per line for each known feed.
 FEED_WIDTHS = {"profile_core": 8, "profile_keyed": 7, "usage_wide": 32}
 # Feeds whose first field is a customer reference rather than a feature.
@@ -54,15 +58,16 @@ def _width_of(ds: Column) -> Column:
     return out
 
 
-def parse_lines(lines: DataFrame, width: Column | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, width: Column | None = None, with_id: bool = True) -> DataFrame:
     """Add ``field_count``, ``reason`` (NULL when valid), ``customer_ref`` and ``features``.
 
     Works on any DataFrame with ``dataset`` and ``line`` columns, batch or stream. The
     rules are array expressions over the split fields, the same for every feed but for
     its width and whether a customer reference leads. With ``width``, the number of fields
-    expected, ``lines`` needs no ``dataset``: every line leads with an integer id.
+    expected, ``lines`` needs no ``dataset``: every line leads with an integer id, or has
+    features only when ``with_id`` is false.
     """
-    keyed = F.lit(True) if width is not None else F.col("dataset").isin(*KEYED_FEEDS)
+    keyed = F.lit(with_id) if width is not None else F.col("dataset").isin(*KEYED_FEEDS)
     staged = (lines
               .withColumn("_t", F.transform(_fields(F.col("line")), trim_edges))
               .withColumn("field_count", F.size("_t").cast("int"))

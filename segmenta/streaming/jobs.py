@@ -24,7 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from segmenta.functions.vectors import zero_normalised
 from segmenta.operators import models as M
 from segmenta.sources import lines as L
-from segmenta.streaming.sources import LINE_SCHEMA, line_stream
+from segmenta.sources.lines import LINE_SCHEMA
+from segmenta.streaming.sources import line_stream
 
 SCORED_SCHEMA = "line_id bigint, model_id string, cluster int, distance double"
 QUARANTINE_SCHEMA = ("line_id bigint, dataset string, file_name string, line_no bigint, reason string, "

@@ -6,9 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Columns of a stored export-line table.
-LINE_SCHEMA = ("line_id bigint, dataset string, file_name string, line_no bigint, line string, "
-               "exported_at timestamp")
+from segmenta.sources.lines import LINE_SCHEMA
 
 
 def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
