@@ -352,7 +352,9 @@ def merge_canopies(points: DataFrame, t1: float, t2: float, width: int, n_shards
     canopies = (local_m.select(F.col("canopy_id").alias("local_id"), "point_id").join(absorbed, "local_id")
                 .groupBy("point_id").agg(F.collect_set("global_id").alias("canopies")))
     out = (folder or scratch_path(spark, "canopies")).rstrip("/")
-    points.join(canopies, "point_id").write.parquet(f"{out}/points")
+    # As many files as tasks, since every training pass reads this table.
+    (points.join(canopies, "point_id").repartition(default_partitions(spark), "point_id")
+     .write.parquet(f"{out}/points"))
     (g_centres.select("canopy_id", "priority", F.col("rank").alias("center_rank"), "center")
      .write.parquet(f"{out}/centers"))
     return open_canopies(spark, out)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import elementwise
-from segmenta.session import reliable
+from segmenta.session import default_partitions, reliable
 
 AXES = 2
 LEFT_BLOCK, RIGHT_BLOCK = 1 << 14, 1 << 15
@@ -58,8 +58,9 @@ def in_range(left: DataFrame, right: DataFrame, group: str, radius: float, width
         place = F.pmod(F.xxhash64("point_id"), F.col(f"{own}_blocks")).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         return (side.join(sizes, [group, "cell"]).withColumn(f"{own}_block", place).withColumn(f"{other}_block", every)
-                .drop("left_blocks", "right_blocks"))
+                .drop("left_blocks", "right_blocks").repartition(default_partitions(left.sparkSession), *keys))
 
+    # Dealt out explicitly, as blocks are few bytes but much work, and Spark would merge them into one task.
     keys = [group, "cell", "left_block", "right_block"]
     pairs = dealt(left, "left", "right").groupBy(*keys).cogroup(dealt(right, "right", "left").groupBy(*keys))
     return pairs.applyInArrow(compare, schema), whole

@@ -21,7 +21,7 @@ from segmenta.functions.vectors import euclidean, nearest, zero_normalised
 from segmenta.operators import canopy as C
 from segmenta.operators import kmeans as K
 from segmenta.operators import points as P
-from segmenta.session import read_if_written, read_table, reliable, scratch_path
+from segmenta.session import read_if_written, read_table, reliable, scratch_path, written
 from segmenta.sources import lines as L
 
 # Default training parameters of the feed jobs.
@@ -252,13 +252,10 @@ def _default_canopies(spark: SparkSession, tables_dir: str) -> C.Canopies:
 def merge_canopies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global canopies: the written table of memberships with the centre's rank.
 
-    The centres with their vectors are written beside it, as ``centers``.
+    The centres with their vectors are a table of their own, written when the canopies were built.
     """
-    d, out = DEFAULTS, scratch_path(spark, "feed-canopies")
-    f = feed(spark, tables_dir, d["dataset"])
-    cans = C.merge_canopies(points_with_priority(f, d["seed"]), d["t1"], d["t2"], f.width, d["n_shards"], folder=out)
-    cans.members.join(cans.centers.select("canopy_id", "center_rank"), "canopy_id").write.parquet(f"{out}/members")
-    return spark.read.parquet(f"{out}/members")
+    cans = _default_canopies(spark, tables_dir)
+    return written(cans.members.join(cans.centers.select("canopy_id", "center_rank"), "canopy_id"), "canopy-members")
 
 
 def canopy_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
