@@ -129,7 +129,7 @@ def canopy_centers(points: DataFrame, t2: float, width: int) -> DataFrame:
             centres = {g: np.asarray(c["features"].tolist(), np.float64).reshape(len(c), width) for g, c in new.items()}
             remaining = reliable(later.mapInArrow(_survivors(centres, t2, width), remaining.schema))
         else:
-            covered, _ = in_range(later, large[-1], GROUP, t2, width, _covered(t2, width), f"{GROUP} int, point_id bigint")
+            covered, _ = in_range(later, large[-1], GROUP, t2, _covered(t2, width), f"{GROUP} int, point_id bigint")
             remaining = reliable(later.join(covered, [GROUP, "point_id"], "left_anti").select(remaining.columns))
         size, done = size * GROWTH, last
     first = pd.concat(small).sort_values("priority")
@@ -174,7 +174,7 @@ def _resolve_large(prefix: DataFrame, t2: float, width: int) -> DataFrame:
     them is a centre and decides all its neighbours, which takes their own edges away too.
     """
     schema = f"{GROUP} int, early bigint, late bigint"
-    pairs, _ = in_range(prefix, prefix, GROUP, t2, width, _neighbours(t2, width), schema)
+    pairs, _ = in_range(prefix, prefix, GROUP, t2, _neighbours(t2, width), schema)
     edges, decided = reliable(pairs), []
     while not edges.isEmpty():
         first = edges.join(edges.select(GROUP, F.col("late").alias("early")).distinct(), [GROUP, "early"], "left_anti")
@@ -288,7 +288,7 @@ def canopy_members(points: DataFrame, centres: DataFrame, t1: float, t2: float,
     if t2 == 0:
         return pts.select(GROUP, F.col("point_id").alias("canopy_id"), "point_id", F.lit(0.0).alias("distance"))
     right = centres.select(GROUP, F.col("canopy_id").alias("point_id"), "priority", F.col("center").alias("features"))
-    found, whole = in_range(pts, right, GROUP, t1, width, _member_kernel(t1, t2, width), _MEMBER_SCHEMA)
+    found, whole = in_range(pts, right, GROUP, t1, _member_kernel(t1, t2, width), _MEMBER_SCHEMA)
     if whole:
         return found.select(columns)
     # Where a point met its centres in several blocks, the earliest retiring one of all ends its memberships.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.vectors import distance_to_cluster, elementwise, nearest, vector_literal
 from segmenta.operators.canopy import Canopies, check_radii
-from segmenta.session import read_if_written
+from segmenta.session import read_if_written, reliable
 
 NO_CANOPY = -1
 
@@ -200,7 +200,8 @@ def fit(points: DataFrame, canopies: Canopies | None, start: list[list[float]],
     ends this call after that many passes in total, as an interruption would.
     """
     if canopies is not None:
-        points = canopies.points
+        # Passes read checkpointed rows faster than the stored table.
+        points = reliable(canopies.points.select("point_id", "features", "weight", "canopies"))
     centers = [list(c) for c in start]
     sizes = [0] * len(centers)
     movement = math.inf

@@ -11,22 +11,27 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.vectors import elementwise
 from segmenta.session import default_partitions, reliable
 
-AXES = 2
+AXES, SEEN_ROWS = 2, 2000
 LEFT_BLOCK, RIGHT_BLOCK = 1 << 14, 1 << 15
 
 
-def spread_axes(rows: DataFrame, width: int, radius: float) -> list[int]:
-    """The few dimensions of ``features`` that spread the rows over the most cells, or none if all rows lie close."""
-    spread = rows.agg(*[s.alias(f"s{i}") for i, s in enumerate(elementwise(F.stddev_pop, "features", width))]).first()
-    wide = sorted(((s, i) for i, s in enumerate(spread) if s is not None and s > radius), reverse=True)
-    return [i for _, i in wide[:AXES]]
+def spread_axes(rows: DataFrame, radius: float) -> list[int]:
+    """The few dimensions of ``features`` that spread the rows over the most cells, or none if all rows lie close.
+
+    Judged by a few rows, as any choice gives the same pairs, only with more or fewer comparisons.
+    """
+    seen = np.array([r["features"] for r in rows.select("features").limit(SEEN_ROWS).collect()], np.float64)
+    if not len(seen):
+        return []
+    spread = seen.std(axis=0)
+    return [int(i) for i in np.argsort(-spread, kind="stable")[:AXES] if spread[i] > radius]
 
 
 def _cell(features: str, axes: list[int], radius: float, shift: tuple[int, ...]) -> Column:
@@ -35,14 +40,14 @@ def _cell(features: str, axes: list[int], radius: float, shift: tuple[int, ...])
     return F.concat_ws(",", *[(F.floor(F.get(F.col(features), i) / size) + s).cast("string") for i, s in zip(axes, shift)])
 
 
-def in_range(left: DataFrame, right: DataFrame, group: str, radius: float, width: int,
+def in_range(left: DataFrame, right: DataFrame, group: str, radius: float,
              compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> tuple[DataFrame, bool]:
     """Apply ``compare`` to blocks of ``left`` and ``right`` rows that together hold every pair within ``radius``.
 
-    Both sides have ``group``, ``point_id`` and ``features`` of the given ``width``; only rows of the same group meet. The second
+    Both sides have ``group``, ``point_id`` and ``features`` of one width; only rows of the same group meet. The second
     value says whether each left row met all right rows near it in one call; otherwise in several.
     """
-    axes = spread_axes(left, width, radius) if radius > 0 else []
+    axes = spread_axes(left, radius) if radius > 0 else []
     left = left.withColumn("cell", _cell("features", axes, radius, (0,) * len(axes)))
     around = [_cell("features", axes, radius, s) for s in itertools.product((-1, 0, 1), repeat=len(axes))]
     # New names for the same columns, as both sides can come from one table.

@@ -47,7 +47,7 @@ def test_distributed_rounds_match_the_walk(spark, small_blocks, t2):
 
 def test_crowded_cells_are_split(spark, small_blocks):
     table = spark.createDataFrame([(i, [0.5 + i / 1e6], 0) for i in range(400)], "point_id long, features array<double>, grp int")
-    sizes, whole = ranges.in_range(table, table, "grp", 1.0, 1, _block_sizes, "lefts int, rights int")
+    sizes, whole = ranges.in_range(table, table, "grp", 1.0, _block_sizes, "lefts int, rights int")
     rows = sizes.collect()
     assert not whole and sum(r["lefts"] * r["rights"] for r in rows) == 400 * 400
     assert max(r["lefts"] for r in rows) < 80 and max(r["rights"] for r in rows) < 50
