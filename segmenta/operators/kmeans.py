@@ -6,9 +6,8 @@ nearest of all k centres; each centre then moves to the weighted mean of its poi
 Updated centres are means, so they rarely equal a data point again, and later passes
 usually become plain Lloyd passes; the lookup is skipped when no centre is anchored.
 
-Only the k centres ever reach the driver. Each pass is one hash aggregate over the
-persisted points with the centres as one literal array, so the generated code is
-the same for every pass.
+Only the k centres ever reach the driver. Each pass reads the persisted points once; every
+task sends one running total per cluster to a small aggregate.
 """
 
 from __future__ import annotations
@@ -17,9 +16,12 @@ import json
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.functions import kernels
 from segmenta.functions.vectors import distance_to_cluster, elementwise, nearest, vector_literal
 from segmenta.operators.canopy import Canopies, check_radii
 from segmenta.session import read_if_written, reliable
@@ -99,9 +101,50 @@ def cluster_totals(assigned: DataFrame, width: int) -> DataFrame:
     agg = assigned.groupBy("cluster").agg(
         *sums, F.sum(w).alias("count"), F.sum(w * F.col("distance")).alias("cost"),
         F.sum(F.when(F.col("via_canopy"), w).otherwise(F.lit(0))).alias("via_canopy_lines"),
-        F.sum(not_nearest).alias("not_nearest_lines"), F.min("nearest_distance").alias("least_distance"))
+        F.sum(not_nearest).alias("not_nearest_lines"))
     return agg.select("cluster", F.array(*[F.col(f"_s{i}") for i in range(width)]).alias("sum"),
-                      "count", "cost", "via_canopy_lines", "not_nearest_lines", "least_distance")
+                      "count", "cost", "via_canopy_lines", "not_nearest_lines")
+
+
+def pass_totals(points: DataFrame, centers: list[list[float]], width: int, lookup: Column | None = None) -> DataFrame:
+    """``cluster_totals`` of ``assign_points`` for a training pass, and the ``least_distance`` to any centre.
+
+    Each task assigns its Arrow batches with whole-array arithmetic and keeps one running total per cluster, so neither
+    the time nor the rows that leave a task grow with the interpreted steps of an array function per row and centre.
+    """
+    constants, k = np.asarray(centers, np.float64).reshape(len(centers), width), len(centers)
+
+    def totals(batches):
+        sums, cost, least = np.zeros((k, width)), np.zeros(k), np.full(k, np.inf)
+        lines = np.zeros((3, k), np.int64)
+        for b in batches:
+            x = kernels.batch_matrix(b.column("features"), width)
+            weight, via = (b.column(c).to_numpy() for c in ("weight", "lookup"))
+            for lo, hi in kernels.row_chunks(len(x), k):
+                d, w = kernels.distances(x[lo:hi], constants), weight[lo:hi]
+                near = d.min(axis=1)
+                cluster = np.where(via[lo:hi] >= 0, via[lo:hi], d.argmin(axis=1))
+                own = d[np.arange(len(d)), cluster]
+                for j in range(width):
+                    sums[:, j] += np.bincount(cluster, x[lo:hi, j] * w, k)
+                cost += np.bincount(cluster, own * w, k)
+                np.minimum.at(least, cluster, near)
+                for total, counted in zip(lines, (own >= 0, via[lo:hi] >= 0, own > near)):
+                    np.add.at(total, cluster[counted], w[counted])
+        used = np.flatnonzero(lines[0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array(list(sums[used]), pa.list_(pa.float64())), *(pa.array(t[used]) for t in lines),
+             pa.array(cost[used]), pa.array(least[used])],
+            ["cluster", "sum", "count", "via_canopy_lines", "not_nearest_lines", "cost", "least_distance"])
+
+    parts = points.select("features", F.col("weight").cast("bigint").alias("weight"),
+                          (F.lit(NO_CANOPY) if lookup is None else lookup).alias("lookup")).mapInArrow(
+        totals, "cluster int, sum array<double>, count bigint, via_canopy_lines bigint, not_nearest_lines bigint, "
+                "cost double, least_distance double")
+    return parts.groupBy("cluster").agg(
+        F.array(*elementwise(F.sum, "sum", width)).alias("sum"),
+        *[F.sum(c).alias(c) for c in ("count", "via_canopy_lines", "not_nearest_lines", "cost")],
+        F.min("least_distance").alias("least_distance"))
 
 
 @dataclass
@@ -128,7 +171,7 @@ def lloyd_pass(points: DataFrame, centers: list[list[float]], width: int, use_ca
     distance; the lookup follows only when that distance is zero.
     """
     def totals_of(lookup: Column | None) -> dict:
-        return {r["cluster"]: r for r in cluster_totals(assign_points(points, centers, lookup), width).collect()}
+        return {r["cluster"]: r for r in pass_totals(points, centers, width, lookup).collect()}
 
     totals = None if use_canopies and from_points else totals_of(None)
     if use_canopies and (totals is None or any(r["least_distance"] == 0 for r in totals.values())):

@@ -17,6 +17,9 @@ FEED_MODELS = {"profile_core": "core_k6_2025_12", "profile_keyed": "keyed_k4_202
                "usage_wide": "wide_k5_2025_12"}
 
 
+TRAINED = "core_k6_trained"
+
+
 def _centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_centers")
 
@@ -225,7 +228,7 @@ def segment_moves(spark: SparkSession, tables_dir: str, model_id: str = "keyed_k
     return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_cluster")))
 
 
-def export_model(spark: SparkSession, tables_dir: str, output_dir: str, model_id: str = "core_k6_trained",
+def export_model(spark: SparkSession, tables_dir: str, output_dir: str, model_id: str = TRAINED,
                  earlier: DataFrame | None = None, **params) -> DataFrame:
     """Train on a feed and write ``<output_dir>/model_centers.parquet``, which the stored-model jobs read.
 
@@ -243,8 +246,9 @@ def export_model(spark: SparkSession, tables_dir: str, output_dir: str, model_id
 
 
 def model_center_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the default model and store it for the stored-model jobs."""
-    return export_model(spark, tables_dir, scratch_path(spark, "models"))
+    """Train the default model, store it beside the models known so far in place of an earlier export, and return its rows."""
+    stored = export_model(spark, tables_dir, scratch_path(spark, "models"), TRAINED, earlier=_centers(spark, tables_dir))
+    return stored.where(F.col("model_id") == TRAINED)
 
 
 def refresh_stored_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None,

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from segmenta.operators import features as FE
@@ -84,3 +85,18 @@ def test_a_pass_without_anchored_centres_skips_the_lookup(spark, monkeypatch):
     assert not calls
     assert K.lloyd_pass(points, [[0.5, 0.0], [4.0, 0.0]], 2, use_canopies=True).counts == [0, 6]
     assert len(calls) == 1
+
+
+def test_batched_pass_totals_match_the_assignment_table(spark):
+    rows = [(i, [float(i % 7), float(i % 3)], i % 4 + 1) for i in range(40)]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>, weight long").repartition(5)
+    centers = [[1.0, 1.0], [5.0, 0.5], [5.0, 0.5], [90.0, 90.0]]
+    for lookup in (None, F.when(F.col("features")[0] == 6, F.lit(3)).otherwise(F.lit(K.NO_CANOPY))):
+        batched = K.pass_totals(points, centers, 2, lookup).drop("least_distance")
+        plain = K.cluster_totals(K.assign_points(points, centers, lookup), 2).select(batched.columns)
+        found, expected = ({r.cluster: r for r in df.collect()} for df in (batched, plain))
+        assert found.keys() == expected.keys()
+        for j, r in found.items():
+            assert r["cost"] == pytest.approx(expected[j]["cost"]) and r["sum"] == expected[j]["sum"]
+            assert r[2:5] == expected[j][2:5]
+    assert K.pass_totals(points.limit(0), centers, 2).count() == 0
