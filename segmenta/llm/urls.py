@@ -2,8 +2,8 @@
 
 Each URL names a few canonical keys: its host and parent domains, each with the beginnings of
 its path that are as long as some rule's. A Bloom filter of the listed keys, whose bits for one key
-share one 64-bit word, drops nearly all of them inside the scan. What passes is joined
-exactly with the list, which removes false hits. Built-in functions only.
+share one 64-bit word, tests them inside the scan. URLs without a possible hit are judged there and never
+shuffled; the rest are joined exactly with the list, which removes false hits. Built-in functions only.
 """
 
 from __future__ import annotations
@@ -70,7 +70,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
     lengths = listed.agg(F.sort_array(F.collect_set("path_length")).alias("lengths"))
     table, sizes = filter_row.scalar(), lengths.scalar()
 
-    judged = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -79,12 +78,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, unlisted: str = "allow") -> D
         lambda n: F.struct(F.concat(d, F.substring("path", F.lit(1), n)).alias("key"), n.alias("path_length")))))
     possible = F.filter(candidates, lambda c: F.get(F.col("words"), _word(c["key"], words))
                         .bitwiseAND(_bits(c["key"])) == _bits(c["key"]))
-    best = (judged.select("host", "path").distinct()
-            .select("host", "path", sizes.alias("lengths"), table.alias("words"))
-            .select("host", "path", F.explode(possible).alias("hit"))
+    judged = (pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                           sizes.alias("lengths"), table.alias("words"))
+              .select("page", "host", "path", possible.alias("hits")))
+    passed = judged.where(F.size("hits") > 0)
+    best = (passed.select("host", "path", "hits").distinct()
+            .select("host", "path", F.explode("hits").alias("hit"))
             .select("host", "path", F.col("hit.key").alias("key"), F.col("hit.path_length").alias("path_length"))
             .join(listed, ["key", "path_length"]).groupBy("host", "path")
             .agg(F.max(F.struct(F.length("key").alias("length"), (-F.col("path_length")).alias("host_first"), "key", "verdict"))
                  .alias("best")))
-    return judged.join(best, ["host", "path"], "left").select(
+    found = passed.join(best, ["host", "path"], "left").select(
         "page", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(unlisted)).alias("verdict"))
+    return found.unionByName(judged.where(F.size("hits") <= 0).select(
+        "page", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(unlisted).alias("verdict")))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from segmenta.llm.tables import stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+SAMPLED_KEYS = 1_000_000
 MANIFEST = "temporary string, name string, records long, bytes long, sha256 string"
 
 
@@ -122,13 +123,14 @@ def _publish(folder: str):
 
 
 def write_archives(records: DataFrame, folder: str, shard_bytes: int = 1 << 26, file_bytes: int = 1 << 25,
-                   least_revisit: int = 1, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+                   most_shards: int = 20_000, least_revisit: int = 1, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``records: key long, url string, payload binary`` to a new folder and return its manifest.
 
     A null payload is empty; a null URL leaves its header out; a null key is replaced by one made from
     the content. Of records with equal payloads of at least ``least_revisit`` bytes, the one with the
     largest key holds the payload and the others revisit it; repeated keys revisit the first of them.
-    The same records give the same files. The manifest (``name, records, bytes, sha256``) is also kept as
+    The same records give the same files. Shards hold about ``shard_bytes``, or more where that would make over
+    ``most_shards``; their bounds come from a sample of about ``SAMPLED_KEYS`` keys at most. The manifest (``name, records, bytes, sha256``) is also kept as
     the Parquet table ``manifest`` in the folder, and only files named there are part of the archive.
     """
     rows = records.select(F.coalesce("key", F.xxhash64("url", "payload")).alias("key"), "url",
@@ -136,8 +138,8 @@ def write_archives(records: DataFrame, folder: str, shard_bytes: int = 1 << 26,
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
     sizes = stored(rows.select("key", "digest", F.octet_length("payload").cast("long").alias("size")), "digests")
     count, total = sizes.agg(F.count("*"), F.coalesce(F.sum(F.col("size") + 512), F.lit(0))).first()
-    shards = max(1, -(-total // shard_bytes))
-    every = max(1, count // (shards * 200))
+    shards = min(most_shards, max(1, -(-total // shard_bytes)))
+    every = max(1, count // min(shards * 200, SAMPLED_KEYS))
     sample = (sizes.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).groupBy("key").agg(F.sum(F.col("size") + 512).alias("size"))
               .toArrow().sort_by("key"))
     reached = np.cumsum(sample["size"].to_numpy())

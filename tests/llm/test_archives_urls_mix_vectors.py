@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segmenta.llm.mixing import mix_sources, word_count
 from segmenta.llm.neighbours import nearest_neighbours
@@ -184,3 +185,22 @@ def test_few_vectors_return_all_candidates(spark):
     assert [tuple(r)[:3] for r in nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()] == [
         (0, 1, 1), (0, 2, 2)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_urls_without_a_possible_rule_are_not_shuffled(spark, capsys):
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.format_string("http://h%d.net/x", "id").alias("url"))
+    found = judge_urls(pages, spark.createDataFrame([("com", "/", "block")], "host string, path string, verdict string"))
+    found.explain()
+    top = capsys.readouterr().out.splitlines()
+    last = max(i for i, line in enumerate(top) if line.lstrip(" :").startswith("+- Project") and line.index("+-") <= 3)
+    assert not any("Exchange" in line for line in top[last:])
+    assert {tuple(r)[3:] for r in found.collect()} == {(None, "allow")}
+
+
+def test_archive_bounds_come_from_a_bounded_sample(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("segmenta.llm.warc.SAMPLED_KEYS", 50)
+    rows = spark.range(2000).select(F.col("id").alias("key"), F.lit(None).cast("string").alias("url"),
+                                    F.encode(F.col("id").cast("string"), "utf-8").alias("payload"))
+    manifest = write_archives(rows, f"{tmp_path}/many", shard_bytes=1 << 12, most_shards=12)
+    assert 6 <= manifest.count() <= 12
+    assert read_archives(spark, f"{tmp_path}/many").select("key").distinct().count() == 2000
