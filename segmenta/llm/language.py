@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.labelled import labelled_texts
-from segmenta.llm.toxicity import SYMBOLS
 from segmenta.llm.words import pieces, text_bytes
 
 WINDOW = 256
@@ -22,7 +21,7 @@ FILTERS = 16
 
 
 class LanguageModel:
-    """``taps[w]`` holds, per position in a filter and per symbol, what each filter adds."""
+    """``taps[w]`` holds, per position in a filter and per byte value, what each filter adds."""
 
     def __init__(self, languages: list[str], taps: dict[int, np.ndarray], bias: np.ndarray, out: np.ndarray,
                  base: np.ndarray):
@@ -58,8 +57,8 @@ class LanguageModel:
             if not len(row):
                 continue
             start = bounds[row] + WINDOW * (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count))
-            pair = np.append(SYMBOLS[data], np.zeros(4, np.uint32)).astype(np.int64)
-            pair = pair[:-1] << 6 | pair[1:]
+            pair = np.append(data, np.zeros(4, np.uint8)).astype(np.int64)
+            pair = pair[:-1] << 8 | pair[1:]
             pooled = []
             for w, parts in tables.items():
                 response = parts[0][pair[:len(data)]]
@@ -77,23 +76,23 @@ class LanguageModel:
 
     @staticmethod
     def _pairs(taps: np.ndarray) -> np.ndarray:
-        """One table over symbol pairs instead of two lookups."""
+        """One table over byte pairs instead of two lookups."""
         second = taps[1] if len(taps) > 1 else np.zeros_like(taps[0])
-        return (taps[0][:, None] + second[None]).reshape(64 * 64, -1).astype(np.float32)
+        return (taps[0][:, None] + second[None]).reshape(256 * 256, -1).astype(np.float32)
 
 
 def train_language(documents: DataFrame, labels: DataFrame, per_label: int = 1500, steps: int = 1200,
-                   seed: int = 11) -> LanguageModel:
+                   seed: int = 11, windows_per_text: int = 4) -> LanguageModel:
     """Learn from at most ``per_label`` documents of each language in ``labels: doc_id, label``.
 
-    Each sampled text gives up to four windows, evenly spread over it. Without labelled text
+    Each sampled text gives about ``windows_per_text`` windows, evenly spread over it. Without labelled text
     the model knows no language and answers ``und``.
     """
     def windows(batches):
         for batch in batches:
             names, cuts = [], []
             for name, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
-                for at in range(0, len(text or b""), max(WINDOW, len(text or b"") // 4)):
+                for at in range(0, len(text or b""), max(WINDOW, len(text or b"") // windows_per_text)):
                     names.append(name)
                     cuts.append(text[at:at + WINDOW])
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(cuts, pa.binary())],
@@ -103,14 +102,14 @@ def train_language(documents: DataFrame, labels: DataFrame, per_label: int = 150
               .toArrow().sort_by([("label", "ascending"), ("text", "ascending")]))
     languages = sorted(set(sample["label"].to_pylist()))
     rng = np.random.default_rng(seed)
-    taps = {w: rng.normal(0, 0.3, (w, 64, FILTERS)) for w in WIDTHS}
+    taps = {w: rng.normal(0, 0.3, (w, 256, FILTERS)) for w in WIDTHS}
     hidden = FILTERS * len(WIDTHS)
     parameters = [*taps.values(), np.zeros(hidden), rng.normal(0, 0.1, (hidden, len(languages))),
                   np.zeros(len(languages))]
     if languages:
         x = np.zeros((len(sample), WINDOW), np.int64)
         for i, text in enumerate(sample["text"].to_pylist()):
-            x[i, :len(text)] = SYMBOLS[np.frombuffer(text, np.uint8)]
+            x[i, :len(text)] = np.frombuffer(text, np.uint8)
         y = np.searchsorted(languages, sample["label"].to_pylist())
         groups = [np.flatnonzero(y == k) for k in range(len(languages))]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]

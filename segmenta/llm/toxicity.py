@@ -1,7 +1,7 @@
 """Toxicity scores from a linear model over character n-grams.
 
-A text is the set of its five-symbol grams (letters folded to lower case, everything that
-is neither letter nor digit read as a gap). Each gram weighs its naive Bayes log-count
+A text is the set of its five-character grams (A-Z folded to lower case, other ASCII characters than letters and
+digits read as gaps, digits as one). Each gram weighs its naive Bayes log-count
 ratio times a weight learned by logistic regression, so grams that say nothing about the
 label start near zero and stay there.
 """
@@ -24,23 +24,39 @@ TABLE_BITS = 20
 
 
 def symbol_table() -> np.ndarray:
-    """Six-bit symbols: 0 gap, 1-26 letters, 27 digit, 28-59 bytes of other scripts."""
+    """Symbols of the ASCII characters: 0 gap, 1-26 letters, 27 digit."""
     symbols = np.zeros(256, np.uint32)
     symbols[48:58] = 27
     symbols[65:91] = symbols[97:123] = np.arange(1, 27)
-    symbols[128:] = 28 + np.arange(128) % 32
     return symbols
 
 
 SYMBOLS = symbol_table()
 
 
-def gram_codes(data: np.ndarray) -> np.ndarray:
-    """Table slot of the gram that starts at each byte."""
-    s = SYMBOLS[data]
-    pairs = s[:-1] << 6 | s[1:]
-    fours = pairs[:-2] << 12 | pairs[2:]
-    return ((fours[:-1] << 6 | s[4:]) * np.uint32(2654435769)) >> np.uint32(32 - TABLE_BITS)
+def characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each UTF-8 character starts, and its symbol; other scripts keep all bytes of a character apart."""
+    start = np.flatnonzero((data & 0xC0) != 0x80)
+    symbol = SYMBOLS[data[start]]
+    wide = np.flatnonzero(data[start] >= 0xC0)
+    value, at = data[start[wide]].astype(np.uint32), start[wide]
+    length = np.diff(np.append(start, len(data)))[wide]
+    for j in range(1, 4):
+        longer = length > j
+        value[longer] = value[longer] << 8 | data[at[longer] + j]
+    symbol[wide] = value
+    return start, symbol
+
+
+def gram_codes(symbol: np.ndarray) -> np.ndarray:
+    """Table slot of the gram that starts at each character."""
+    n = len(symbol) - GRAM + 1
+    h = symbol[:n].copy()
+    for j in range(1, GRAM):
+        h *= np.uint32(0x9E3779B1)
+        h += symbol[j:j + n]
+    h ^= h >> np.uint32(15)
+    return (h * np.uint32(0x85EBCA6B)) >> np.uint32(32 - TABLE_BITS)
 
 
 def found_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,11 +64,12 @@ def found_grams(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[t
     offsets, everything = text_bytes(texts)
     for first, end in pieces(offsets):
         data = everything[offsets[first]:offsets[end]]
-        if len(data) < GRAM:
+        start, symbol = characters(data)
+        if len(symbol) < GRAM:
             continue
-        codes = gram_codes(data)
+        codes = gram_codes(symbol)
         at = np.flatnonzero(wanted[codes]) if wanted is not None else np.arange(len(codes))
-        ends = offsets[first + 1:end + 1] - offsets[first]
+        ends = np.searchsorted(start, offsets[first + 1:end + 1] - offsets[first])
         row = np.searchsorted(ends, at, "right")
         whole = at + GRAM <= ends[row]
         pair = np.unique((row[whole].astype(np.int64) << TABLE_BITS) | codes[at[whole]])

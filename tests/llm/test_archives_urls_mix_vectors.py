@@ -193,7 +193,8 @@ def test_urls_without_a_possible_rule_are_not_shuffled(spark, capsys):
     found.explain()
     top = capsys.readouterr().out.splitlines()
     last = max(i for i, line in enumerate(top) if line.lstrip(" :").startswith("+- Project") and line.index("+-") <= 3)
-    assert not any("Exchange" in line for line in top[last:])
+    shuffles = [i for i, line in enumerate(top) if "hashpartitioning(host" in line]
+    assert shuffles and max(shuffles) < last
     assert {tuple(r)[3:] for r in found.collect()} == {(None, "allow")}
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from segmenta.llm.language import train_language
 from segmenta.llm.quality import train_quality
-from segmenta.llm.toxicity import train_toxicity
+from segmenta.llm.toxicity import found_grams, train_toxicity
 
 SYLLABLES = {"north": "ka lo mi ren tas vu del por".split(), "south": "ße grü xo zhi wqa fjö nkt ylb".split()}
 ODD = [(9001, None), (9002, ""), (9003, " \n"), (9004, "12 34 !?"), (9005, "é"), (9006, "kalo ren " * 40_000)]
@@ -86,3 +88,15 @@ def test_nothing_to_learn_from(spark):
         assert texts.select(train(texts, labels).score(F.col("text"))).distinct().count() == 1
     named = labels.withColumn("label", F.col("label").cast("string"))
     assert {r[0].lang for r in texts.select(train_language(texts, named).predict(F.col("text"))).collect()} == {"und"}
+
+
+def test_grams_are_five_characters_of_one_text():
+    texts = ["abcdé", "ABCDé", "abcdè", "語言模型的", "語言模型白", "語言模", None, "a!語1😀z", "a?語2😀z"]
+    held = {i: set() for i in range(len(texts))}
+    for row, slot in found_grams(pa.array([t if t is None else t.encode() for t in texts], pa.binary())):
+        for r, s in zip(row.tolist(), slot.tolist()):
+            held[r].add(s)
+    assert [len(held[i]) for i in held] == [max(0, len(t or "") - 4) for t in texts]
+    assert held[0] == held[1] != held[2] and held[3] != held[4] and held[7] == held[8]
+    broken = pa.array([b"\xe8\xaa", b"\x80\x80abcde\xff", b"\xf0"], pa.binary())  # deliberately broken UTF-8, made up for the test
+    assert all(np.all(row == 1) for row, _ in found_grams(broken))
