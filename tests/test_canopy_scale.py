@@ -7,11 +7,16 @@ import os
 import random
 import subprocess
 import sys
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from segmenta.functions import kernels
 from segmenta.operators import canopy as C
+from segmenta.operators import kmeans as K
 from segmenta.operators import ranges
 from segmenta.plans import training as T
 from tests.test_canopy_kmeans import _merged, _ordered, _walk
@@ -54,7 +59,6 @@ def test_crowded_cells_are_split(spark, small_blocks):
 
 
 def _block_sizes(left, right):
-    import pyarrow as pa
     return pa.table({"lefts": pa.array([len(left)], pa.int32()), "rights": pa.array([len(right)], pa.int32())})
 
 
@@ -102,3 +106,13 @@ def test_a_lookup_joins_nothing(spark, sf0001):
     plan = T.canopy_lookup(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
     assert T.canopy_lookup(spark, sf0001).where(F.col("lookup") >= 0).count() > 0
+
+
+def test_a_sweep_unpacks_its_points_once(spark, sf0001, monkeypatch):
+    packed, pack = [], K.pack
+    monkeypatch.setattr(K, "pack", lambda *a: packed.append(a) or pack(*a))
+    rows = {r["k"]: r for r in T.elbow_sweep(spark, sf0001).collect()}
+    assert len(packed) == 1
+    alone = T.train(spark, sf0001, **{**T.DEFAULTS, "k": 4})
+    assert rows[4]["iterations"] == alone.iterations
+    assert rows[4]["cost"] == pytest.approx(K.squared_cost(T.feed(spark, sf0001, "profile_core").points, alone.centers).first()["cost"])
