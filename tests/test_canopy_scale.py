@@ -35,6 +35,7 @@ def small_blocks(monkeypatch):
     """Prefixes and blocks so small that few points take every distributed path."""
     monkeypatch.setattr(C, "FIRST_PREFIX", 20)
     monkeypatch.setattr(C, "DRIVER_PREFIX", 20)
+    monkeypatch.setattr(C, "FEW_CENTRES", 0)
     monkeypatch.setattr(ranges, "LEFT_BLOCK", 40)
     monkeypatch.setattr(ranges, "RIGHT_BLOCK", 25)
 
