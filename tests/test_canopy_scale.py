@@ -109,6 +109,14 @@ def test_a_lookup_joins_nothing(spark, sf0001):
     assert T.canopy_lookup(spark, sf0001).where(F.col("lookup") >= 0).count() > 0
 
 
+def test_few_centres_are_met_without_a_shuffle(spark):
+    table = spark.createDataFrame(clustered(3, 300), "point_id long, features array<double>").withColumn("priority", C.priority(42))
+    centres, members = C.local_canopies(table, 25.0, 12.0, 3, 4)
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "CoGroup" not in plan
+    assert {r["canopy_id"] for r in members.collect()} == {r["canopy_id"] for r in centres.collect()}
+
+
 def test_a_sweep_unpacks_its_points_once(spark, sf0001, monkeypatch):
     packed, pack = [], K.pack
     monkeypatch.setattr(K, "pack", lambda *a: packed.append(a) or pack(*a))
