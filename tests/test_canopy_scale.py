@@ -117,6 +117,13 @@ def test_few_centres_are_met_without_a_shuffle(spark):
     assert {r["canopy_id"] for r in members.collect()} == {r["canopy_id"] for r in centres.collect()}
 
 
+def test_many_centres_merge_to_the_same_canopies(spark, small_blocks, tmp_path):
+    points = clustered(4, 300)
+    table = spark.createDataFrame(points, "point_id long, features array<double>").withColumn("priority", C.priority(42))
+    found = C.merge_canopies(table, 25.0, 12.0, 3, 4, folder=f"{tmp_path}/run")
+    assert {(r["canopy_id"], r["point_id"]) for r in found.members.collect()} == _merged(points, 25.0, 12.0, 42, 4)[1]
+
+
 def test_a_sweep_unpacks_its_points_once(spark, sf0001, monkeypatch):
     packed, pack = [], K.pack
     monkeypatch.setattr(K, "pack", lambda *a: packed.append(a) or pack(*a))
