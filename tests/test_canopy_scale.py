@@ -124,6 +124,21 @@ def test_many_centres_merge_to_the_same_canopies(spark, small_blocks, tmp_path):
     assert {(r["canopy_id"], r["point_id"]) for r in found.members.collect()} == _merged(points, 25.0, 12.0, 42, 4)[1]
 
 
+@pytest.mark.parametrize("step", ["centres", "members"])
+def test_canopy_kernels_stay_small(step):
+    x = np.random.default_rng(5).normal(size=(6000, 4)) * 30
+    tracemalloc.start()
+    if step == "centres":
+        kernels.greedy_centres(x, 25.0)
+    else:
+        batch = pa.table({"grp": pa.array(np.zeros(6000, np.int32)), "point_id": np.arange(6000), "features": list(x)}).to_batches()
+        few = {0: (np.arange(2000), x[:2000])}
+        assert sum(b.num_rows for b in C._members_of_few(few, 26.0, 25.0, 4)(batch)) >= 6000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+
+
 def test_a_sweep_unpacks_its_points_once(spark, sf0001, monkeypatch):
     packed, pack = [], K.pack
     monkeypatch.setattr(K, "pack", lambda *a: packed.append(a) or pack(*a))
